@@ -16,12 +16,21 @@ from martcube.functions import key_month, key_year, normalize_code
 from martcube.plans import aggregates as agg
 from martcube.plans import analyses as an
 from martcube.plans import checks
+from martcube.plans import dictionary
+from martcube.plans import maintenance as mt
 from martcube.plans import reports as rp
 from martcube.plans.build import SHARED_LOAD_TIME, shared_build
 from martcube.plans.integrate import integration_stats, normalized, placeholder_cities
-from martcube.plans.warehouse import classify_customers, inventory_fact_by_code, sales_fact_by_code
-from martcube.schema import RAW
-from martcube.sources import read_sources
+from martcube.plans.warehouse import (
+    Warehouse,
+    classify_customers,
+    inventory_fact_by_code,
+    sales_fact_by_code,
+)
+from martcube.plans.warehouse import load_warehouse as load_warehouse_into
+from martcube.schema import DIM_DATE, RAW
+from martcube.session import scratch_path
+from martcube.sources import TableStore, read_sources
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -438,3 +447,87 @@ def inventory_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def inventory_report_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.inventory_report_pivot(_wh(spark, source_dir))
 
+
+
+# --------------------------------------------------------------------------
+# Jobs that write tables of their own
+# --------------------------------------------------------------------------
+def _job_store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, scratch_path(spark, label))
+
+
+def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the nine source tables unchanged; rows and columns per table."""
+    return mt.land_sources(spark, source_dir, _job_store(spark, "landing"))
+
+
+def integrate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strict integration: rejected rows per table and reason, or an empty
+    result after writing the integrated layer when nothing is rejected."""
+    return mt.integrate_strict(_job_store(spark, "integrated"), read_sources(spark, source_dir), SHARED_LOAD_TIME)
+
+
+def refresh_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the five aggregate tables; row count and measure totals of each."""
+    wh = _wh(spark, source_dir)
+    agg.refresh_aggregates(wh, "rebuild")
+    return agg.aggregate_summary(wh)
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch chain into a new folder; the aggregate summary."""
+    return mt.full_refresh(spark, source_dir, _job_store(spark, "refresh"), loaded_at=SHARED_LOAD_TIME)
+
+
+def ensure_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After a warehouse load, create the missing aggregate and dictionary tables."""
+    store = _job_store(spark, "ensure")
+    load_warehouse_into(store, shared_build(spark, source_dir).integrated)
+    return mt.ensure_tables(store)
+
+
+def build_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per column of the dimensions and facts with measured counts."""
+    return dictionary.build_data_dictionary(_wh(spark, source_dir))
+
+
+def rerun_order_slice(spark: SparkSession, source_dir: str, prefix: str = "OR000000001") -> DataFrame:
+    """Reload the sales fact rows of orders whose code starts with ``prefix``."""
+    b = shared_build(spark, source_dir)
+    store = _job_store(spark, "rerun")
+    load_warehouse_into(store, b.integrated)
+    mt.rerun_order_slice(store, b.integrated, prefix)
+    return sales_fact_by_code(Warehouse(store))
+
+
+def build_dense_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill dim_date with every day from the first to the last order date."""
+    b = shared_build(spark, source_dir)
+    orders = read_sources(spark, source_dir)["sales_order"]
+    start, end = orders.agg(F.min("order_date"), F.max("order_date")).first()
+    store = _job_store(spark, "calendar")
+    store.write_spec(DIM_DATE, b.wh.dim_date)
+    return mt.fill_calendar(store, start, end)
+
+
+def stock_grid_for_city(spark: SparkSession, source_dir: str, snapshot_date: str = "2024-12-31") -> DataFrame:
+    """Every store of the first office city with a store, crossed with every product."""
+    b = shared_build(spark, source_dir)
+    wh = b.wh
+    offices = b.raw["office"].select(normalize_code("city_code").alias("city_code"))
+    city = (
+        wh.dim_store.join(_city_codes(wh), "city_key")
+        .join(offices, "city_code", "left_semi")
+        .agg(F.min("city_code"))
+        .first()[0]
+    )
+    return mt.stock_grid(wh, city, snapshot_date)
+
+
+def migrate_customer_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rename the legacy customer code column, twice, and return the table."""
+    store = _job_store(spark, "migrate")
+    store.overwrite("customer_master", read_sources(spark, source_dir)["customer_master"])
+    mt.migrate_table(store, "customer_master", {"cust_code": "customer_code"})
+    mt.migrate_table(store, "customer_master", {"cust_code": "customer_code"})
+    return store.read("customer_master")

@@ -132,7 +132,6 @@ def refresh_aggregates(wh: Warehouse, mode: str = "rebuild", tables=None) -> Non
 
 def aggregate_summary(wh: Warehouse, tables=None) -> DataFrame:
     """row_count and measure totals of each stored aggregate table."""
-    spark = wh.store.spark
     parts = []
     for n in tables or AGGREGATES:
         df = wh.table(n)
@@ -156,7 +155,6 @@ def aggregate_summary(wh: Warehouse, tables=None) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
     return out
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from martcube.plans.aggregates import refresh_aggregates
-from martcube.plans.integrate import integrate, read_integration, write_integration
+from martcube.plans.integrate import read_integration, run_integration
 from martcube.plans.warehouse import Warehouse, load_warehouse
 from martcube.session import scratch_path
 from martcube.sources import TableStore, read_sources
@@ -54,7 +54,7 @@ def build(
     store = TableStore(spark, root or scratch_path(spark, "warehouse"))
     raw = read_sources(spark, source_dir)
     if "merge" in stages:
-        write_integration(store, integrate(raw, loaded_at))
+        run_integration(store, raw, loaded_at)
     if "load" in stages:
         load_warehouse(store, read_integration(store))
     if "cubes" in stages:

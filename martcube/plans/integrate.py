@@ -25,6 +25,7 @@ rejected row is counted and listed, without shuffling repeats one by one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -156,16 +157,27 @@ def _semi(df: DataFrame, parent_codes: DataFrame, col: str) -> tuple[DataFrame,
     return df.join(parent, col, "left_semi"), df.join(parent, col, "left_anti")
 
 
-def integrate(raw: dict[str, DataFrame], loaded_at: dt.datetime | None = None) -> Integration:
-    """Build the integrated layer and the quarantine from the nine raw tables."""
+def integrate(
+    raw: dict[str, DataFrame],
+    loaded_at: dt.datetime | None = None,
+    stage: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> Integration:
+    """Build the integrated layer and the quarantine from the nine raw tables.
+
+    ``stage(label, df)`` may write an intermediate result and return it read
+    back: the distinct raw rows and the kept parent tables are each used by
+    several later steps, so staging them cuts the lineage and computes them
+    once.  Without it the result is one lazy plan.
+    """
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
+    keep = stage or (lambda _label, df: df)
     counted: dict[str, DataFrame] = {}
     passing: dict[str, DataFrame] = {}
     rejected: list[DataFrame] = []
     for name, spec in RAW.items():
         rows = with_copies(normalized(raw[name], spec))
-        counted[name] = rows
-        flagged = rows.withColumn("_reason", rejection_reason(spec))
+        flagged = keep(f"distinct_{name}", rows.withColumn("_reason", rejection_reason(spec)))
+        counted[name] = flagged.drop("_reason")
         passing[name] = flagged.where("_reason IS NULL").drop("_reason")
         rejected.append(_quarantine_rows(name, flagged.where("_reason IS NOT NULL"), F.col("_reason")))
 
@@ -200,12 +212,16 @@ def integrate(raw: dict[str, DataFrame], loaded_at: dt.datetime | None = None) -
     city_codes = office.select("city_code").unionByName(placeholders.select("city_code"))
     store, bad = _semi(store, city_codes, "city_code")
     orphans("store", bad)
+    store = keep("kept_store", store)
+    product = keep("kept_product", product)
+    customer = keep("kept_customer", customer)
     stock, bad = _semi(stock, store.select("store_code"), "store_code")
     orphans("stock", bad)
     stock, bad = _semi(stock, product.select("item_code"), "product_code")
     orphans("stock", bad)
     order, bad = _semi(order, customer.select("cust_code"), "customer_code")
     orphans("sales_order", bad)
+    order = keep("kept_order", order)
     line, bad = _semi(line, order.select("order_code"), "order_code")
     orphans("order_line", bad)
     line, bad = _semi(line, product.select("item_code"), "product_code")
@@ -292,6 +308,39 @@ def rejection_summary(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("table_name", "reason").agg(F.sum("_copies").cast("long").alias("rejected_rows"))
 
 
+class Staging:
+    """A ``stage`` callback for :func:`integrate`: writes intermediates as
+    uncommitted folders of ``store``, reads them back, and removes exactly
+    those folders when the run is done."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.paths: list[str] = []
+
+    def __call__(self, label: str, df: DataFrame) -> DataFrame:
+        name = f"_staging_{label}"
+        folder = self.store.stage_folder(name, df)
+        path = f"{self.store.root}/{name}/{folder}"
+        self.paths.append(path)
+        return self.store.spark.read.schema(df.schema).parquet(path)
+
+    def cleanup(self) -> None:
+        for path in self.paths:
+            self.store.remove_own_folder(path)
+        self.paths = []
+
+
+def run_integration(store: TableStore, raw: dict[str, DataFrame], loaded_at: dt.datetime | None = None) -> Integration:
+    """Integrate ``raw`` with staged intermediates and write the layer."""
+    stage = Staging(store)
+    try:
+        result = integrate(raw, loaded_at, stage)
+        write_integration(store, result)
+    finally:
+        stage.cleanup()
+    return result
+
+
 def write_integration(store: TableStore, result: Integration) -> None:
     """Write the nine integrated tables and the quarantine.
 

@@ -201,14 +201,21 @@ def _with_ids(rows: DataFrame, id_col: str, existing: DataFrame | None) -> DataF
     return rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(base + 1))
 
 
-def new_fact_rows(candidates: DataFrame, existing: DataFrame | None, keys: list[str], id_col: str) -> DataFrame:
-    """Candidate rows whose natural key is not yet loaded, with fresh row ids.
+def new_fact_rows(
+    candidates: DataFrame,
+    existing: DataFrame | None,
+    keys: list[str],
+    id_col: str,
+    id_base: DataFrame | None = None,
+) -> DataFrame:
+    """Candidate rows whose natural key is not yet loaded, with fresh row ids
+    above those of ``id_base`` (by default the existing rows).
 
     The year is part of the natural key (an order's year never changes), so the
     anti join only reads the partitions of the years being loaded.
     """
     new = candidates if existing is None else missing_rows(existing, candidates, keys)
-    return _with_ids(new, id_col, existing)
+    return _with_ids(new, id_col, existing if id_base is None else id_base)
 
 
 @dataclass

@@ -151,3 +151,9 @@ class TableStore:
 
     def commit_folder(self, name: str, folder: str, schema: T.StructType, partition_by=(), meta=None):
         self._commit(name, [folder], schema, partition_by, meta or {})
+
+    def remove_own_folder(self, path: str) -> None:
+        """Delete an uncommitted staging folder that this run wrote itself."""
+        if not path.startswith(self.root + "/") or "/_staging_" not in path:
+            raise ValueError(f"refusing to remove {path}: not a staging folder of this store")
+        self._fs.delete(self._Path(path), True)
