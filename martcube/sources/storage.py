@@ -104,9 +104,13 @@ class TableStore:
         schema = T.StructType.fromJson(json.loads(info["schema"]))
         if not info["dirs"]:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{name}/{d}" for d in info["dirs"]]
-        df = self.spark.read.schema(schema).parquet(*paths)
-        return df.select(*schema.fieldNames())
+        # Each data folder is its own Parquet dataset (partition discovery
+        # works per folder), so appended folders are read one by one.
+        out = None
+        for d in info["dirs"]:
+            part = self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{d}").select(*schema.fieldNames())
+            out = part if out is None else out.unionByName(part)
+        return out
 
     def _write_dir(self, name: str, df: DataFrame, partition_by) -> str:
         folder = f"d-{uuid.uuid4().hex}"
