@@ -157,7 +157,9 @@ def order_stores(order: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
 def sales_fact_rows(integrated: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """Candidate fact_sales rows (without row ids) for every kept order line."""
     orders = order_stores(integrated["sales_order"], dims["dim_customer"], dims["dim_store"])
-    lines = integrated["order_line"].select("order_code", "product_code", "quantity", "unit_price")
+    lines = integrated["order_line"].select(
+        "order_code", "product_code", "quantity", "unit_price", F.col("created_at").alias("recorded_at")
+    )
     return (
         lines.join(orders, "order_code", "inner")
         .join(dims["dim_product"].select("product_code", "product_key"), "product_code", "inner")
@@ -170,6 +172,7 @@ def sales_fact_rows(integrated: dict[str, DataFrame], dims: dict[str, DataFrame]
             "quantity",
             "unit_price",
             line_total("quantity", "unit_price").alias("line_total"),
+            "recorded_at",
             F.year("order_date").alias("year"),
         )
     )

@@ -392,6 +392,7 @@ FACT_SALES = TableSpec(
         Column("quantity", INT, False, "Units ordered"),
         Column("unit_price", MONEY, False, "Price charged per unit"),
         Column("line_total", LINE_TOTAL, False, "quantity x unit_price"),
+        Column("recorded_at", TS, True, "When the source recorded the line"),
         Column("year", INT, False, "Year of the order date (partition column)"),
     ),
     key=("fact_order_id",),
