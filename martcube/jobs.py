@@ -531,3 +531,13 @@ def migrate_customer_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     mt.migrate_table(store, "customer_master", {"cust_code": "customer_code"})
     mt.migrate_table(store, "customer_master", {"cust_code": "customer_code"})
     return store.read("customer_master")
+
+
+def latest_stock_by_store_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest snapshot count of each product in each store."""
+    return rp.latest_stock(_wh(spark, source_dir))
+
+
+def sales_by_customer_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per customer type."""
+    return rp.sales_by_customer_type(_wh(spark, source_dir))

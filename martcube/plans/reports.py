@@ -274,3 +274,38 @@ def inventory_report_pivot(wh: Warehouse, city: str = "", product: str = "") ->
     rows = _like(_like(labelled_inventory(wh), "city", city), "product", product)
     cells = rows.groupBy("product", "city").agg(F.sum(F.col("quantity").cast("long")).alias("total_inventory"))
     return pivot_long(cells, "product", "city", "total_inventory")
+
+
+def latest_stock(wh: Warehouse) -> DataFrame:
+    """Each store's latest count of each product it carries, with its snapshot date.
+
+    Complements the stock aggregates, which sum every snapshot date.  The pick
+    is a grouped max of (date, quantity), reduced map-side like any aggregate.
+    """
+    latest = wh.fact_inventory.groupBy("store_key", "product_key").agg(
+        F.max(F.struct("date_key", "quantity")).alias("_last")
+    )
+    return (
+        latest.join(wh.dim_store.select("store_key", "store_code"), "store_key")
+        .join(wh.dim_product.select("product_key", "product_code"), "product_key")
+        .select(
+            "store_code",
+            "product_code",
+            key_to_date(F.col("_last.date_key")).alias("snapshot_date"),
+            F.col("_last.quantity").alias("quantity"),
+        )
+    )
+
+
+def sales_by_customer_type(wh: Warehouse) -> DataFrame:
+    """Monthly sales per customer type (travel, postal, both, regular), storeless lines included."""
+    lines = wh.fact_sales.join(wh.dim_customer.select("customer_key", "customer_type"), "customer_key")
+    return lines.groupBy(
+        "customer_type",
+        (F.col("date_key") / 10000).cast("int").alias("year"),
+        ((F.col("date_key") / 100).cast("int") % 100).cast("int").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
+        F.sum(F.col("line_total").cast("decimal(38,2)")).cast("decimal(38,2)").alias("total_sales"),
+    )
