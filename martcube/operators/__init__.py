@@ -8,6 +8,7 @@ from martcube.operators.merge import (
     latest_per_key,
     missing_rows,
     replace_where,
+    split_by_parent,
     split_first_per_key,
     union_distinct,
     upsert,
@@ -51,6 +52,7 @@ __all__ = [
     "replace_where",
     "resolve_level",
     "sort_rows",
+    "split_by_parent",
     "split_first_per_key",
     "star_join",
     "sum_by",

@@ -43,19 +43,38 @@ def split_first_per_key(
     """Split distinct rows into (kept, later): the first row per key and all others.
 
     ``ignore`` columns (such as a copy count) ride along but do not take part
-    in choosing or comparing rows.
+    in choosing or comparing rows.  The kept rows come straight out of one
+    grouped aggregate; only keys held by more than one row (usually few) are
+    joined back to find the later rows.
     """
-    values = [c for c in df.columns if c not in ignore]
-    kept_values = earliest_per_key(df.select(*values), keys, order)
-    rest = [c for c in values if c not in keys]
-    marker = kept_values.select(*keys, F.struct(*rest).alias("_kept"))
-    joined = df.join(marker, list(keys), "inner")
-    is_kept = F.struct(*[joined[c] for c in rest]).eqNullSafe(F.col("_kept"))
-    kept = joined.where(is_kept).select(*df.columns)
-    later = joined.where(~is_kept).select(*df.columns)
+    keys = list(keys)
+    values = [c for c in df.columns if c not in ignore and c not in keys]
+    ordered = list(order) + [c for c in values if c not in order] + list(ignore)
+    grouped = df.groupBy(*keys).agg(
+        F.min(F.struct(*ordered)).alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    kept = grouped.select(*[F.col(c) if c in keys else F.col("_first")[c].alias(c) for c in df.columns])
+    repeated = grouped.where("_rows > 1").select(
+        *keys, F.struct(*[F.col("_first")[c] for c in values]).alias("_kept")
+    )
+    joined = df.join(repeated, keys, "inner")
+    later = joined.where(~F.struct(*[joined[c] for c in values]).eqNullSafe(F.col("_kept"))).select(*df.columns)
     return kept, later
 
 
+def split_by_parent(df: DataFrame, parent_keys: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (with a parent, orphans) on ``col`` with one join.
+
+    ``parent_keys`` holds the parent codes in its first column.
+    """
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias(col)).distinct().withColumn(
+        "_has_parent", F.lit(True)
+    )
+    flagged = df.join(parents, col, "left")
+    found = F.col("_has_parent").isNotNull()
+    return flagged.where(found).select(*df.columns), flagged.where(~found).select(*df.columns)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Matched keys take every source value (nulls included); new keys are
     inserted; keys only in the target stay unchanged."""

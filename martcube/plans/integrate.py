@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martcube.functions import key_string, normalize_code
-from martcube.operators import latest_per_key, split_first_per_key, with_copies
+from martcube.operators import latest_per_key, split_by_parent, split_first_per_key, with_copies
 from martcube.schema import INTEGRATED, INTEGRATED_NAME, QUARANTINE, RAW, TableSpec
 from martcube.sources.storage import TableStore
 
@@ -153,8 +153,7 @@ def _expand(q: DataFrame) -> DataFrame:
 
 def _semi(df: DataFrame, parent_codes: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose ``col`` is a parent code and orphans."""
-    parent = parent_codes.select(F.col(parent_codes.columns[0]).alias(col)).distinct()
-    return df.join(parent, col, "left_semi"), df.join(parent, col, "left_anti")
+    return split_by_parent(df, parent_codes, col)
 
 
 def integrate(
