@@ -11,10 +11,13 @@ from martcube.schema import RAW
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "martcube" / "plans" / "sql"
 VIEWS_MARKER = "-- uses warehouse views"
+QUARANTINE_MARKER = "-- uses quarantine views"
 
 
 def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
+    if QUARANTINE_MARKER in body:
+        body = body.replace(QUARANTINE_MARKER, (SQL_DIR / "quarantine_views.sql").read_text(), 1)
     if VIEWS_MARKER in body:
         views = (SQL_DIR / "warehouse_views.sql").read_text()
         body = body.replace(VIEWS_MARKER, "WITH " + views, 1)
@@ -22,7 +25,7 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "warehouse_views")
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.endswith("_views"))
 
 
 def _norm(v):
