@@ -178,9 +178,11 @@ def sales_by_city_day(wh: Warehouse) -> DataFrame:
 
 def sales_by_product_day(wh: Warehouse) -> DataFrame:
     """Product-day sales (storeless lines included) with the product description."""
+    # The year comes from the fact's partition column, so a year filter on
+    # the cuboid prunes fact partitions.
     daily = (
-        wh.fact_sales.select("product_key", "date_key", "quantity", "line_total")
-        .groupBy("product_key", "date_key")
+        wh.fact_sales.select("product_key", "date_key", "year", "quantity", "line_total")
+        .groupBy("product_key", "date_key", "year")
         .agg(*_sales_measures())
     )
     return daily.join(
@@ -188,7 +190,9 @@ def sales_by_product_day(wh: Warehouse) -> DataFrame:
         "product_key",
         "inner",
     ).select(
-        *_ymd(),
+        "year",
+        key_month("date_key").alias("month"),
+        key_day("date_key").alias("day"),
         "product_code",
         "product_description",
         "total_quantity",
@@ -206,7 +210,9 @@ def inventory_by_day(wh: Warehouse) -> DataFrame:
         wh.fact_inventory.join(stores, "store_key", "inner")
         .join(wh.dim_product.select("product_key", "product_code"), "product_key", "inner")
         .select(
-            *_ymd(),
+            "year",
+            key_month("date_key").alias("month"),
+            key_day("date_key").alias("day"),
             "city_code",
             "city",
             "store_code",

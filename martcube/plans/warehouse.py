@@ -194,6 +194,7 @@ def inventory_fact_rows(integrated: dict[str, DataFrame], dims: dict[str, DataFr
 
 
 SALES_NATURAL_KEY = ["year", "order_code", "product_key"]
+FACT_ORDER = ["year", "date_key", "store_key", "product_key"]
 INVENTORY_NATURAL_KEY = ["year", "date_key", "store_key", "product_key"]
 
 
@@ -288,10 +289,12 @@ def load_warehouse(store: TableStore, integrated: dict[str, DataFrame]) -> Wareh
     }
     sales = new_fact_rows(sales_fact_rows(integrated, dims), _existing(wh, "fact_sales"),
                           SALES_NATURAL_KEY, "fact_order_id")
-    store.write_spec(WAREHOUSE["fact_sales"], sales, mode="append")
+    # Rows sorted by date, store and product inside each year partition keep
+    # Parquet min/max statistics tight for date and store filters.
+    store.write_spec(WAREHOUSE["fact_sales"], sales.sortWithinPartitions(*FACT_ORDER), mode="append")
     inventory = new_fact_rows(inventory_fact_rows(integrated, dims), _existing(wh, "fact_inventory"),
                               INVENTORY_NATURAL_KEY, "fact_inventory_id")
-    store.write_spec(WAREHOUSE["fact_inventory"], inventory, mode="append")
+    store.write_spec(WAREHOUSE["fact_inventory"], inventory.sortWithinPartitions(*FACT_ORDER), mode="append")
     return wh
 
 
