@@ -23,6 +23,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martcube.schema import TableSpec
@@ -96,22 +97,44 @@ class TableStore:
             raise FileNotFoundError(f"table {name} does not exist under {self.root}")
         return [f"{self.root}/{name}/{d}" for d in last[1]["dirs"]]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, folders: list[str] | None = None, with_folder: bool = False) -> DataFrame:
+        """The table as last committed (or only the given data ``folders``).
+
+        ``with_folder`` adds a ``_folder`` column naming each row's data
+        folder, so a later commit can replace just the folders it touches.
+        """
         last = self._last_commit(name)
         if last is None:
             raise FileNotFoundError(f"table {name} does not exist under {self.root}")
         info = last[1]
         schema = T.StructType.fromJson(json.loads(info["schema"]))
-        if not info["dirs"]:
-            return self.spark.createDataFrame([], schema)
+        dirs = info["dirs"] if folders is None else [d for d in info["dirs"] if d in set(folders)]
+        if not dirs:
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("_folder", F.lit(None).cast("string")) if with_folder else empty
         # Each data folder is its own Parquet dataset (partition discovery
         # works per folder), so appended folders are read one by one.
         out = None
-        for d in info["dirs"]:
+        for d in dirs:
             part = self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{d}").select(*schema.fieldNames())
+            if with_folder:
+                part = part.withColumn("_folder", F.lit(d))
             out = part if out is None else out.unionByName(part)
         return out
 
+    def folders(self, name: str) -> list[str]:
+        last = self._last_commit(name)
+        return [] if last is None else list(last[1]["dirs"])
+
+    def replace_folders(
+        self, name: str, drop: list[str], df: DataFrame, partition_by=(), meta: dict | None = None
+    ) -> None:
+        """Commit the table as its current folders minus ``drop`` plus one new
+        folder holding ``df`` (which should carry the kept rows of ``drop``)."""
+        folder = self._write_dir(name, df, partition_by)
+        dirs = [d for d in self.folders(name) if d not in set(drop)] + [folder]
+        self._commit(name, dirs, df.schema, partition_by, meta or {})
+
     def _write_dir(self, name: str, df: DataFrame, partition_by) -> str:
         folder = f"d-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")

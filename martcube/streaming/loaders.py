@@ -144,12 +144,24 @@ class OrderLineBatches:
             fresh = inserts.unionByName(replaces).withColumn(
                 "fact_order_id", F.monotonically_increasing_id() + F.lit(base + 1)
             )
-            n_replace = replaces.count()
-            if n_replace:
-                kept = fact.join(replaces.select("order_code", "product_key"), ["order_code", "product_key"],
-                                 "left_anti")
-                store.write_spec(FACT_SALES, kept.unionByName(fresh.select(*FACT_SALES.names)),
-                                 meta=_mark(self.name, batch_id))
+            pairs = ["order_code", "product_key"]
+            # Data folders holding a version that an earlier one replaces (few).
+            touched = [
+                r[0]
+                for r in store.read("fact_sales", with_folder=True)
+                .where(F.col("year").isin(years))
+                .join(replaces.select(*pairs), pairs, "left_semi")
+                .select("_folder")
+                .distinct()
+                .collect()
+            ]
+            if touched:
+                # Rewrite only those folders: their other rows plus this batch's rows.
+                kept = store.read("fact_sales", folders=touched).join(replaces.select(*pairs), pairs, "left_anti")
+                rows = kept.unionByName(fresh.select(*FACT_SALES.names))
+                conformed = rows.select(*[F.col(c.name).cast(c.dtype) for c in FACT_SALES.columns])
+                store.replace_folders("fact_sales", touched, conformed, FACT_SALES.partition_by,
+                                      _mark(self.name, batch_id))
             else:
                 store.write_spec(FACT_SALES, fresh, mode="append", meta=_mark(self.name, batch_id))
         if self.update_city_day:
