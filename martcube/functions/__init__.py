@@ -8,6 +8,7 @@ from martcube.functions.dates import (
     key_month,
     key_to_date,
     key_year,
+    ntz_literal,
     period_label,
 )
 from martcube.functions.measures import (
@@ -33,6 +34,7 @@ __all__ = [
     "key_year",
     "line_total",
     "normalize_code",
+    "ntz_literal",
     "period_label",
     "text_match",
 ]

@@ -55,3 +55,9 @@ def date_parts(c: Column | str) -> list[Column]:
 def period_label(year: Column | str, month: Column | str) -> Column:
     """'YYYY-MM' with a zero-padded month."""
     return F.format_string("%04d-%02d", _c(year), _c(month))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp without zone built from its text, so the session time zone
+    plays no part (a Python datetime literal would be shifted by it)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

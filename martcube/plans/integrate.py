@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martcube.functions import key_string, normalize_code
+from martcube.functions import key_string, normalize_code, ntz_literal
 from martcube.operators import latest_per_key, split_by_parent, split_first_per_key, with_copies
 from martcube.schema import INTEGRATED, INTEGRATED_NAME, QUARANTINE, RAW, TableSpec
 from martcube.sources.storage import TableStore
@@ -113,7 +113,7 @@ def placeholder_cities(office: DataFrame, customer: DataFrame, loaded_at: dt.dat
         F.col("city_code").alias("city_name"),
         F.lit(PLACEHOLDER_ADDRESS).alias("office_address"),
         F.lit(None).cast("string").alias("state"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("created_at"),
+        ntz_literal(loaded_at).alias("created_at"),
     )
 
 
@@ -230,7 +230,7 @@ def integrate(
     postal, bad = _semi(postal, customer.select("cust_code"), "cust_code")
     orphans("postal_customer", bad)
 
-    at = F.lit(loaded_at).cast("timestamp_ntz")
+    at = ntz_literal(loaded_at)
     tables = {
         "office": office.select(
             "city_code", "city_name", "office_address", "state", F.col("recorded_at").alias("created_at")
