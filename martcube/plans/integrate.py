@@ -126,7 +126,7 @@ class Integration:
     raw_counts: dict[str, DataFrame]  # raw name -> distinct rows with _copies
 
 
-def _quarantine_rows(table: str, rows: DataFrame, reason: Column | str) -> DataFrame:
+def quarantine_rows(table: str, rows: DataFrame, reason: Column | str) -> DataFrame:
     """Rejected distinct rows -> quarantine rows, one per raw copy."""
     spec = RAW[table]
     reason_col = F.lit(reason) if isinstance(reason, str) else reason
@@ -144,7 +144,7 @@ def _quarantine_rows(table: str, rows: DataFrame, reason: Column | str) -> DataF
     )
 
 
-def _expand(q: DataFrame) -> DataFrame:
+def expand_copies(q: DataFrame) -> DataFrame:
     """One row per raw copy."""
     return q.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).drop(
         "_copy", "_copies"
@@ -178,7 +178,7 @@ def integrate(
         flagged = keep(f"distinct_{name}", rows.withColumn("_reason", rejection_reason(spec)))
         counted[name] = flagged.drop("_reason")
         passing[name] = flagged.where("_reason IS NULL").drop("_reason")
-        rejected.append(_quarantine_rows(name, flagged.where("_reason IS NOT NULL"), F.col("_reason")))
+        rejected.append(quarantine_rows(name, flagged.where("_reason IS NOT NULL"), F.col("_reason")))
 
     def latest(name: str, keys: list[str]) -> DataFrame:
         # The copy count rides along with the chosen version.
@@ -186,7 +186,7 @@ def integrate(
 
     def first(name: str, keys: list[str], order: list[str]) -> DataFrame:
         kept, later = split_first_per_key(passing[name], keys, order, ignore=["_copies"])
-        rejected.append(_quarantine_rows(name, later, "duplicate_key"))
+        rejected.append(quarantine_rows(name, later, "duplicate_key"))
         return kept
 
     office = latest("office", ["city_code"])
@@ -205,7 +205,7 @@ def integrate(
 
     # Orphans, parents before children.
     def orphans(name: str, rows: DataFrame) -> None:
-        rejected.append(_quarantine_rows(name, rows, "orphan"))
+        rejected.append(quarantine_rows(name, rows, "orphan"))
 
     placeholders = placeholder_cities(raw["office"], raw["customer_master"], loaded_at)
     city_codes = office.select("city_code").unionByName(placeholders.select("city_code"))
@@ -351,7 +351,7 @@ def write_integration(store: TableStore, result: Integration) -> None:
         spec = INTEGRATED[name]
         conformed = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
         staged.append((name, store.stage_folder(name, conformed), conformed.schema, ()))
-    q = _expand(result.quarantine).select(*QUARANTINE.names)
+    q = expand_copies(result.quarantine).select(*QUARANTINE.names)
     staged.append(("quarantine", store.stage_folder("quarantine", q, QUARANTINE.partition_by), q.schema,
                    QUARANTINE.partition_by))
     for name, folder, schema, part in staged:

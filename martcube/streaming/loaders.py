@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martcube.functions import date_key, date_parts, key_day, key_month, key_year, line_total
-from martcube.operators import split_first_per_key, upsert, with_copies
-from martcube.plans.integrate import _expand, _quarantine_rows, normalized, read_integration, rejection_reason
+from martcube.operators import split_by_parent, split_first_per_key, upsert, with_copies
+from martcube.plans.integrate import expand_copies, normalized, quarantine_rows, read_integration, rejection_reason
 from martcube.plans.warehouse import Warehouse, order_stores
 from martcube.schema import AGG_SALES_CITY_DAY, DIM_DATE, FACT_INVENTORY, FACT_SALES, QUARANTINE, RAW
 from martcube.sources import TableStore
@@ -50,7 +50,7 @@ def _mark(stream: str, batch_id: int) -> dict:
 def _append_quarantine(store: TableStore, rows: DataFrame, stream: str, batch_id: int) -> None:
     if _done(store, "quarantine", stream, batch_id):
         return
-    store.append("quarantine", _expand(rows).select(*QUARANTINE.names), QUARANTINE.partition_by,
+    store.append("quarantine", expand_copies(rows).select(*QUARANTINE.names), QUARANTINE.partition_by,
                  _mark(stream, batch_id))
 
 
@@ -58,13 +58,14 @@ def _validated(batch: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(passing distinct rows with copies, quarantine rows for rule breaks)."""
     spec = RAW[table]
     flagged = with_copies(normalized(batch, spec)).withColumn("_reason", rejection_reason(spec))
-    bad = _quarantine_rows(table, flagged.where("_reason IS NOT NULL"), F.col("_reason"))
+    bad = quarantine_rows(table, flagged.where("_reason IS NOT NULL"), F.col("_reason"))
     return flagged.where("_reason IS NULL").drop("_reason"), bad
 
 
 def _split_parent(rows: DataFrame, parent: DataFrame, col: str, table: str) -> tuple[DataFrame, DataFrame]:
-    codes = parent.select(F.col(parent.columns[0]).alias(col)).distinct()
-    return rows.join(codes, col, "left_semi"), _quarantine_rows(table, rows.join(codes, col, "left_anti"), "orphan")
+    """(rows with a kept parent, quarantine rows for orphans)."""
+    kept, orphans = split_by_parent(rows, parent, col)
+    return kept, quarantine_rows(table, orphans, "orphan")
 
 
 class OrderLineBatches:
@@ -126,14 +127,14 @@ class OrderLineBatches:
         inserts = joined.where(F.col("_cur").isNull())
         replaces = joined.where(F.col("_cur").isNotNull() & (new_version < F.col("_cur")))
         losers = joined.where(F.col("_cur").isNotNull() & (new_version > F.col("_cur")))
-        rejected = [bad, orphan_orders, orphan_products, _quarantine_rows("order_line", later, "duplicate_key"),
-                    _quarantine_rows("order_line", losers.select(*RAW["order_line"].names, "_copies"),
+        rejected = [bad, orphan_orders, orphan_products, quarantine_rows("order_line", later, "duplicate_key"),
+                    quarantine_rows("order_line", losers.select(*RAW["order_line"].names, "_copies"),
                                      "duplicate_key")]
         replaced_old = current.join(replaces.select("order_code", "product_key"), ["order_code", "product_key"],
                                     "left_semi").join(
             wh.dim_product.select("product_key", "product_code"), "product_key"
         ).withColumn("_copies", F.lit(1).cast("long"))
-        rejected.append(_quarantine_rows("order_line", replaced_old, "duplicate_key"))
+        rejected.append(quarantine_rows("order_line", replaced_old, "duplicate_key"))
         q = rejected[0]
         for r in rejected[1:]:
             q = q.unionByName(r)
