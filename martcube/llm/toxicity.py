@@ -9,6 +9,7 @@ noise.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ FEATURES = 1 << 20
 TRAINING_ROWS = 20_000
 #: A ratio counts if it is so many standard errors from that of an unrelated n-gram.
 LEAST_ERRORS = 4.0
+#: ... and if the n-gram is at least three times as frequent in texts of one label.
+LEAST_RATIO = 3.0
 PENALTY = 1.0
 
 
@@ -89,7 +92,7 @@ def _present(known: np.ndarray):
                     held[row0 + row[i]].append(part)
             lists = [np.unique(np.concatenate(x)) if x else np.zeros(0, np.int64) for x in held]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lists, pa.list_(pa.int64())), batch.column(1)], ["features", "label"]
+                [pa.array(lists, pa.list_(pa.int32())), batch.column(1)], ["features", "label"]
             )
 
     return run
@@ -97,7 +100,7 @@ def _present(known: np.ndarray):
 
 def _fit(features: list[np.ndarray], label: np.ndarray, ratio: np.ndarray) -> Model:
     """Logistic regression on ratio-scaled n-grams, by accelerated gradient steps."""
-    used, column = np.unique(np.concatenate([*features, np.zeros(0, np.int64)]).astype(np.int64), return_inverse=True)
+    used, column = np.unique(np.concatenate([*features, np.zeros(0)]).astype(np.int32), return_inverse=True)
     row = np.repeat(np.arange(len(features)), [len(x) for x in features])
     value = ratio[used][column]
     weight, bias = np.zeros(len(used)), float(np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)))
@@ -132,16 +135,16 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Mode
     chosen = (
         counted.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
         .withColumn("ratio", ratio)
-        .where(errors >= LEAST_ERRORS)
+        .where((errors >= LEAST_ERRORS) & (F.abs("ratio") >= math.log(LEAST_RATIO)))
         .select("feature", "ratio")
         .toPandas()
     )
     ratios = np.zeros(FEATURES)
     ratios[chosen["feature"].to_numpy(np.int64)] = chosen["ratio"]
-    held = rows.mapInArrow(_present(ratios != 0), "features array<long>, label int").toPandas()
+    held = rows.mapInArrow(_present(ratios != 0), "features array<int>, label int").toPandas()
     if not len(held):
         return Model(np.zeros(FEATURES, np.float32), -50.0)
-    return _fit([np.asarray(x, np.int64) for x in held["features"]], held["label"].to_numpy(np.float64), ratios)
+    return _fit(list(held["features"]), held["label"].to_numpy(np.float64), ratios)
 
 
 def with_score(docs: DataFrame, model: Model, text: str = "text", score: str = "score") -> DataFrame:
