@@ -116,7 +116,8 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     Returns ``(<id>, start_word, end_word, also_in)``: the passage covers words
     start_word to end_word - 1 of the document, counted from 0, and also_in is
     the smallest id seen with a part of it.  Overlapping matches are merged.
-    Letter case and punctuation do not count.
+    Letter case and punctuation do not count.  Words are compared by one byte
+    beyond the first ten, so one end in 255 takes in a further word.
 
     Null and short texts have no passages.  Rows that repeat an id are one
     document, so what only they share is not reported.  A row without an id gets
