@@ -15,7 +15,6 @@ from martcube.functions.measures import (
     CUSTOMER_TYPE_RANK,
     customer_type,
     customer_type_rank,
-    fill_defaults,
     line_total,
 )
 from martcube.functions.text import text_match
@@ -26,7 +25,6 @@ __all__ = [
     "customer_type_rank",
     "date_key",
     "date_parts",
-    "fill_defaults",
     "key_day",
     "key_month",
     "key_string",

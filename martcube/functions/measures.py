@@ -35,14 +35,3 @@ def customer_type_rank(c: Column | str) -> Column:
     for name, rank in CUSTOMER_TYPE_RANK.items():
         expr = F.when(col == name, F.lit(rank)).otherwise(expr)
     return expr
-
-
-def fill_defaults(df, numeric: list[str] = (), text: list[str] = ()):
-    """Null or unparsable numbers become 0 and null text becomes ''."""
-    out = df
-    for c in numeric:
-        t = df.schema[c].dataType
-        out = out.withColumn(c, F.coalesce(F.col(c).try_cast(t), F.lit(0).cast(t)))
-    for c in text:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit("")))
-    return out

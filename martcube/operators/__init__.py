@@ -1,6 +1,6 @@
 """Reusable DataFrame operators."""
 
-from martcube.operators.joins import dense_grid, first_match, missing_from, optional_lookup, star_join
+from martcube.operators.joins import dense_grid, first_match
 from martcube.operators.keys import assign_keys
 from martcube.operators.merge import (
     earliest_per_key,
@@ -10,21 +10,18 @@ from martcube.operators.merge import (
     replace_where,
     split_by_parent,
     split_first_per_key,
-    union_distinct,
     upsert,
     with_copies,
 )
 from martcube.operators.olap import (
     LEVEL_COLUMNS,
-    at_level,
     period_change,
     pivot_long,
-    pivot_table,
     resolve_level,
     sum_by,
     top_per_period,
 )
-from martcube.operators.paging import paginate, sort_rows
+from martcube.operators.paging import paginate
 from martcube.operators.quality import check_references, check_rows, check_unique
 from martcube.operators.schema_ops import MigrationStateError, migrate_columns
 
@@ -32,7 +29,6 @@ __all__ = [
     "LEVEL_COLUMNS",
     "MigrationStateError",
     "assign_keys",
-    "at_level",
     "check_references",
     "check_rows",
     "check_unique",
@@ -42,22 +38,16 @@ __all__ = [
     "insert_missing",
     "latest_per_key",
     "migrate_columns",
-    "missing_from",
     "missing_rows",
-    "optional_lookup",
     "paginate",
     "period_change",
     "pivot_long",
-    "pivot_table",
     "replace_where",
     "resolve_level",
-    "sort_rows",
     "split_by_parent",
     "split_first_per_key",
-    "star_join",
     "sum_by",
     "top_per_period",
-    "union_distinct",
     "upsert",
     "with_copies",
 ]

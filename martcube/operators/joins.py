@@ -2,30 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def star_join(fact: DataFrame, *dims: tuple[DataFrame, str | Sequence[str]]) -> DataFrame:
-    """Inner joins from a fact or aggregate to its dimensions on their keys."""
-    out = fact
-    for dim, key in dims:
-        out = out.join(dim, key if isinstance(key, str) else list(key), "inner")
-    return out
-
-
-def optional_lookup(df: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Left outer lookup: rows without a match stay, with null attributes."""
-    return df.join(dim, key if isinstance(key, str) else list(key), "left")
-
-
-def missing_from(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` on ``keys`` (NOT EXISTS)."""
-    return left.join(right.select(*keys), list(keys), "left_anti")
-
-
 def first_match(left: DataFrame, right: DataFrame, on: str, pick: str, alias: str | None = None) -> DataFrame:
     """For each left row, the smallest ``pick`` among right rows sharing ``on``,
     or null (a lateral top-1 written as a grouped min and a left join)."""
@@ -33,14 +13,10 @@ def first_match(left: DataFrame, right: DataFrame, on: str, pick: str, alias: st
     return left.join(best, on, "left")
 
 
-def dense_grid(rows: DataFrame, columns: DataFrame, max_columns: int = 100_000) -> DataFrame:
+def dense_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Every row of ``rows`` paired with every row of ``columns``.
 
     The grid is the result itself (for example every product for every store
-    of one city), so the pairing is the point; ``columns`` must be the small,
-    bounded side and its size is checked before it is broadcast.
+    of one city), so the pairing is the point.
     """
-    n = columns.limit(max_columns + 1).count()
-    if n > max_columns:
-        raise ValueError(f"the column side of a dense grid holds more than {max_columns} rows")
-    return rows.crossJoin(F.broadcast(columns))
+    return rows.crossJoin(columns)

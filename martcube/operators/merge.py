@@ -97,11 +97,3 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 def replace_where(target: DataFrame, rows: DataFrame, predicate: Column) -> DataFrame:
     """Delete the slice matching ``predicate`` and insert ``rows`` in its place."""
     return target.where(~F.coalesce(predicate, F.lit(False))).unionByName(rows.select(*target.columns))
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Deduplicating union by column name."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out.distinct()

@@ -9,11 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Multi-key sort with mixed directions."""
-    return df.orderBy(*order)
-
-
 def paginate(
     df: DataFrame, order: Sequence[Column], page: int = 1, page_size: int = 100
 ) -> DataFrame:

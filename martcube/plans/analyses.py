@@ -166,7 +166,7 @@ def drill(wh: Warehouse, analysis: str, path: Sequence[int] = (), **filters) ->
 
 
 # --------------------------------------------------------------------------
-# Cross-tabs (long form: one row per pair of labels, empty cells 0)
+# Cross-tabs in long form; those of sales have a row for empty cells too
 # --------------------------------------------------------------------------
 def pivot_city_month_sales(wh: Warehouse, city_name: str = "") -> DataFrame:
     c = _slice(sales_by_city_day(wh), city=("city", city_name, "regex"))
@@ -181,18 +181,16 @@ def pivot_product_month_quantity(wh: Warehouse, product_code: str = "") -> DataF
 
 
 def pivot_city_product_inventory(wh: Warehouse, city_name: str = "", product_code: str = "") -> DataFrame:
-    """City x product stock over all snapshot dates; cities form the pivot columns."""
-    c = _slice(inventory_by_day(wh), city=("city", city_name, "regex"), product=("product_code", product_code, "equals"))
-    long = pivot_long(c.select("product_code", "city", "total_inventory"), "product_code", "city", "total_inventory")
-    return long.select("city", "product_code", "total_inventory")
+    """City x product stock over all snapshot dates, one row per pair with a count; cities of one name add up."""
+    c = wh.agg_inventory_city_product.join(wh.dim_city.select("city_key", F.col("city_name").alias("city")), "city_key")
+    c = c.join(wh.dim_product.select("product_key", "product_code"), "product_key")
+    c = _slice(c, city=("city", city_name, "regex"), product=("product_code", product_code, "equals"))
+    return sum_by(c, ["city", "product_code"], ["total_inventory"])
 
 
 def pivot_store_product_inventory(wh: Warehouse, store_code: str = "", product_code: str = "") -> DataFrame:
-    """Store x product stock over all snapshot dates; stores form the pivot columns."""
-    c = _slice(
-        inventory_by_day(wh), store=("store_code", store_code, "equals"), product=("product_code", product_code, "equals")
-    )
-    long = pivot_long(
-        c.select("product_code", "store_code", "total_inventory"), "product_code", "store_code", "total_inventory"
-    )
-    return long.select("store_code", "product_code", "total_inventory")
+    """Store x product stock over all snapshot dates, one row per pair with a count."""
+    c = wh.agg_inventory_store_product.join(wh.dim_store.select("store_key", "store_code"), "store_key")
+    c = c.join(wh.dim_product.select("product_key", "product_code"), "product_key")
+    c = _slice(c, store=("store_code", store_code, "equals"), product=("product_code", product_code, "equals"))
+    return c.select("store_code", "product_code", "total_inventory")

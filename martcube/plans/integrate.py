@@ -33,10 +33,9 @@ from pyspark.sql import functions as F
 
 from martcube.functions import key_string, normalize_code, ntz_literal
 from martcube.operators import latest_per_key, split_by_parent, split_first_per_key, with_copies
-from martcube.schema import INTEGRATED, INTEGRATED_NAME, QUARANTINE, RAW, TableSpec
+from martcube.schema import INTEGRATED, INTEGRATED_NAME, PLACEHOLDER_ADDRESS, QUARANTINE, RAW, TableSpec
 from martcube.sources.storage import TableStore
 
-PLACEHOLDER_ADDRESS = "chua_cap_nhat"  # "not yet updated": address of an inferred city
 REASONS = ("too_long", "missing_value", "bad_value", "orphan", "duplicate_key")
 
 # Range rules per raw table: (rule name, violation).

@@ -33,7 +33,7 @@ from martcube.plans.warehouse import (
     new_fact_rows,
     sales_fact_rows,
 )
-from martcube.schema import ALL_TABLES, DIM_DATE, FACT_SALES, INTEGRATED, RAW, WAREHOUSE
+from martcube.schema import AGGREGATES, ALL_TABLES, DIM_DATE, FACT_SALES, INTEGRATED, RAW, WAREHOUSE
 from martcube.sources import TableStore, read_sources
 
 REJECTION_SCHEMA = T.StructType(
@@ -130,13 +130,14 @@ def full_refresh(
         run_integration(store, read_sources(spark, source_dir), loaded_at)
     if build:
         _require(store, INTEGRATED, "integrated layer")
-        ensure_tables(store, [n for n in ALL_TABLES if n not in WAREHOUSE])
+        ensure_tables(store)
     if load:
         _require(store, INTEGRATED, "integrated layer")
         load_warehouse(store, read_integration(store))
     if cubes:
         _require(store, WAREHOUSE, "warehouse")
         refresh_aggregates(Warehouse(store), "rebuild")
+    ensure_tables(store, AGGREGATES)
     return aggregate_summary(Warehouse(store))
 
 
@@ -184,11 +185,12 @@ def rerun_order_slice(store: TableStore, integrated: dict[str, DataFrame], prefi
 
 
 def fill_calendar(store: TableStore, start, end) -> DataFrame:
-    """Insert every missing day from ``start`` to ``end`` (inclusive) into dim_date."""
+    """Insert every missing day from ``start`` to ``end`` (inclusive) into dim_date; returns those days."""
     existing = store.read("dim_date") if store.exists("dim_date") else None
     rows = dense_calendar(store.spark, start, end, existing)
     store.write_spec(DIM_DATE, rows, mode="append")
-    return store.read("dim_date")
+    span = [date_key(F.lit(day).cast("date")) for day in (start, end)]
+    return store.read("dim_date").where(F.col("date_key").between(*span))
 
 
 def stock_grid(wh: Warehouse, city_code: str, snapshot_date: str | dt.date) -> DataFrame:
@@ -198,7 +200,7 @@ def stock_grid(wh: Warehouse, city_code: str, snapshot_date: str | dt.date) -> D
     stores = wh.dim_store.join(wh.dim_city.where(F.col("city_code") == city_code).select("city_key"), "city_key")
     stores = stores.select("store_key", "store_code")
     products = wh.dim_product.select("product_key", "product_code")
-    counts = wh.fact_inventory.where(F.col("date_key") == date_key(day)).select(
+    counts = wh.fact_inventory.where((F.col("year") == F.year(day)) & (F.col("date_key") == date_key(day))).select(
         "store_key", "product_key", F.col("quantity").alias("_q")
     )
     grid = dense_grid(products, stores)

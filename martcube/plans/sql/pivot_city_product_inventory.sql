@@ -1,5 +1,2 @@
 -- uses warehouse views
-, cells AS (SELECT city, product_code, sum(total_inventory) AS v FROM w_inventory_by_day GROUP BY ALL)
-SELECT c.city, p.product_code, CAST(coalesce(cells.v, 0) AS BIGINT) AS total_inventory
-FROM (SELECT DISTINCT city FROM w_inventory_by_day) c CROSS JOIN (SELECT DISTINCT product_code FROM w_inventory_by_day) p
-LEFT JOIN cells ON cells.city = c.city AND cells.product_code = p.product_code
+SELECT city, product_code, CAST(sum(total_inventory) AS BIGINT) AS total_inventory FROM w_inventory_by_day GROUP BY ALL

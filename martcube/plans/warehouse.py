@@ -12,14 +12,12 @@ such storeless lines stay in the sales fact.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martcube.functions import customer_type, date_key, date_parts, key_to_date, line_total
 from martcube.operators import assign_keys, first_match, missing_rows, upsert
-from martcube.schema import WAREHOUSE
+from martcube.schema import PLACEHOLDER_ADDRESS, WAREHOUSE
 from martcube.sources.storage import TableStore
 
 DIMENSIONS = ("dim_date", "dim_city", "dim_store", "dim_product", "dim_customer")
@@ -65,9 +63,23 @@ def _upsert_dim(source: DataFrame, spec_name: str, code: str, key: str, existing
     return upsert(existing.select(*cols), incoming, [code])
 
 
-def load_dim_city(office: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Cities from the integrated offices (placeholders included)."""
+def load_dim_city(office: DataFrame, existing: DataFrame | None = None, customer: DataFrame | None = None) -> DataFrame:
+    """Cities from the integrated offices (placeholders included).
+
+    A home city of ``customer`` whose office was rejected is named by its code,
+    so that its customers and their orders stay in the warehouse.
+    """
     source = office.select("city_code", "city_name", "state", "office_address")
+    if customer is not None:
+        homes = customer.select("city_code").where("city_code IS NOT NULL").distinct()
+        source = source.unionByName(
+            missing_rows(source, homes, ["city_code"]).select(
+                "city_code",
+                F.col("city_code").alias("city_name"),
+                F.lit(None).cast("string").alias("state"),
+                F.lit(PLACEHOLDER_ADDRESS).alias("office_address"),
+            )
+        )
     return _upsert_dim(source, "dim_city", "city_code", "city_key", existing)
 
 
@@ -222,35 +234,6 @@ def new_fact_rows(
     return _with_ids(new, id_col, existing if id_base is None else id_base)
 
 
-@dataclass
-class LoadPlan:
-    dims: dict[str, DataFrame]
-    facts: dict[str, DataFrame]  # new rows to append
-
-
-def plan_load(integrated: dict[str, DataFrame], wh: Warehouse | None = None) -> LoadPlan:
-    """Dimensions in their new state and the fact rows to add."""
-    dim_city = load_dim_city(integrated["office"], _existing(wh, "dim_city"))
-    dim_store = load_dim_store(integrated["store"], dim_city, _existing(wh, "dim_store"))
-    dim_product = load_dim_product(integrated["product"], _existing(wh, "dim_product"))
-    dim_customer = load_dim_customer(
-        integrated["customer"],
-        integrated["travel_customer"],
-        integrated["postal_customer"],
-        dim_city,
-        _existing(wh, "dim_customer"),
-    )
-    dim_date = load_dim_date(integrated["sales_order"], integrated["stock"], _existing(wh, "dim_date"))
-    dims = {
-        "dim_date": dim_date,
-        "dim_city": dim_city,
-        "dim_store": dim_store,
-        "dim_product": dim_product,
-        "dim_customer": dim_customer,
-    }
-    return LoadPlan(dims=dims, facts={})
-
-
 def load_warehouse(store: TableStore, integrated: dict[str, DataFrame]) -> Warehouse:
     """Load dimensions, then facts, into ``store``; a rerun changes nothing.
 
@@ -267,7 +250,7 @@ def load_warehouse(store: TableStore, integrated: dict[str, DataFrame]) -> Wareh
         return store.read(name)
 
     dim_date = put("dim_date", load_dim_date(integrated["sales_order"], integrated["stock"], _existing(wh, "dim_date")))
-    dim_city = put("dim_city", load_dim_city(integrated["office"], _existing(wh, "dim_city")))
+    dim_city = put("dim_city", load_dim_city(integrated["office"], _existing(wh, "dim_city"), integrated["customer"]))
     dim_store = put("dim_store", load_dim_store(integrated["store"], dim_city, _existing(wh, "dim_store")))
     dim_product = put("dim_product", load_dim_product(integrated["product"], _existing(wh, "dim_product")))
     dim_customer = put(

@@ -1,14 +1,12 @@
 """Session helpers: a tuned SparkSession and the shared scratch folder.
 
 Jobs cut lineage by writing tables under the folder the cluster names in
-``spark.checkpoint.dir``.  On a local session without that setting a fresh
-temporary folder is used; on a cluster the setting is required, because a
-machine-local folder would not be visible to other executors.
+``spark.checkpoint.dir``.  The setting is required: a folder that only one
+machine sees would hide intermediate tables from the other executors.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,10 +42,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="martcube-checkpoints-")
-        sc.setCheckpointDir(local)
-        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 

@@ -76,12 +76,19 @@ class TableStore:
         body = json.dumps(
             {"dirs": dirs, "schema": schema.json(), "partition_by": list(partition_by), "meta": meta}
         )
-        # create(..., overwrite=False) fails if another writer committed the same number first.
-        out = self._fs.create(self._Path(f"{self._commit_dir(name)}/{n:020d}.json"), False)
+        # A finished file is renamed into place, so a reader never finds half a commit.
+        unfinished = self._Path(f"{self._commit_dir(name)}/{n:020d}-{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(unfinished, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        # Without options, the rename fails if another writer committed the same number first.
+        context = self.spark.sparkContext
+        fs = context._jvm.org.apache.hadoop.fs
+        files = fs.FileContext.getFileContext(self._fs.getUri(), context._jsc.hadoopConfiguration())
+        no_options = context._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+        files.rename(unfinished, self._Path(f"{self._commit_dir(name)}/{n:020d}.json"), no_options)
 
     # -- public API --------------------------------------------------------
     def exists(self, name: str) -> bool:

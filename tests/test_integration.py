@@ -95,3 +95,20 @@ def test_strict_integration_writes_clean_extract(spark, tmp_path):
     )
     assert integrate_strict(store, good, LOAD).count() == 0
     assert store.read("order_line").count() == kept_lines
+
+
+def test_customers_of_a_rejected_office_keep_their_orders(spark, tmp_path):
+    # Office L is rejected for its long address; customer CU7 and order OR7 are made up to live there.
+    more = {
+        "customer_master": [("CU7", "Lou", "L", dt.date(2024, 1, 5))],
+        "sales_order": [("OR7", dt.date(2024, 1, 5), "CU7")],
+        "order_line": [("OR7", "PR1", 1, D("10.00"), dt.datetime(2024, 1, 6, 8))],
+    }
+    for name, df in raw_frames(spark).items():
+        extra = spark.createDataFrame(more.get(name, []), df.schema)
+        df.union(extra).coalesce(1).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    wh = build(spark, f"{tmp_path}/in", root=f"{tmp_path}/out", loaded_at=LOAD).wh
+    home = wh.dim_customer.join(wh.dim_city, "city_key").where("customer_code = 'CU7'").first()
+    assert (home["city_code"], home["city_name"]) == ("L", "L")
+    line = sales_fact_by_code(wh).where("order_code = 'OR7'").first()
+    assert line["customer_code"] == "CU7" and line["store_code"] is None

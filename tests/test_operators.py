@@ -114,6 +114,11 @@ def test_pivot_long_quotes_labels_with_dots(spark):
     assert [tuple(r) for r in pivot_long(df, "row", "col", "v").collect()] == [("r", "a.b c", 1)]
 
 
+def test_pivot_long_takes_any_number_of_labels(spark):
+    df = spark.range(10_050).selectExpr("'r' AS row", "id AS col", "1L AS v")
+    assert pivot_long(df, "row", "col", "v").count() == 10_050
+
+
 def test_paginate_clamps_to_last_page(spark):
     df = spark.createDataFrame([(i, f"c{i:03d}") for i in range(1, 251)], "n int, code string")
     page = paginate(df, [F.col("code")], page=9, page_size=100).collect()

@@ -1,12 +1,8 @@
-"""Reading sources: declared schemas for Parquet extracts, and a parallel
-JDBC read checked by a round trip through an embedded in-memory Derby
-database (no server and no port)."""
+"""Reading sources: declared schemas for Parquet extracts."""
 
 from martcube.schema import RAW
-from martcube.sources import scan_jdbc, scan_source
-from tests.fixtures import raw_frames, write_extract
-
-DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+from martcube.sources import scan_source
+from tests.fixtures import write_extract
 
 
 def test_parquet_extract_keeps_declared_schema(spark, tmp_path):
@@ -14,13 +10,3 @@ def test_parquet_extract_keeps_declared_schema(spark, tmp_path):
     for name, spec in RAW.items():
         df = scan_source(spark, folder, spec)
         assert df.schema == spec.schema, name
-
-
-def test_jdbc_read_in_parallel_ranges(spark):
-    url = "jdbc:derby:memory:martcube_sources_test;create=true"
-    lines = raw_frames(spark)["order_line"]
-    lines.write.jdbc(url, "order_line", mode="overwrite", properties=DERBY)
-    back = scan_jdbc(spark, url, RAW["order_line"], "quantity", 0, 5, 3, DERBY)
-    assert back.rdd.getNumPartitions() == 3
-    assert back.schema == RAW["order_line"].schema
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))

@@ -44,3 +44,13 @@ def test_removes_only_its_own_staging_folders(spark, scratch):
     store = TableStore(spark, scratch)
     with pytest.raises(ValueError):
         store.remove_own_folder(scratch + "/t")
+
+
+def test_a_stopped_commit_leaves_the_old_table(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.overwrite("t", spark.createDataFrame([(1,)], "x int"))
+    with open(f"{scratch}/t/_commits/{2:020d}-stopped.tmp", "w"):
+        pass  # a writer that was stopped before it wrote its commit
+    assert [r.x for r in store.read("t").collect()] == [1]
+    store.overwrite("t", spark.createDataFrame([(2,)], "x int"))
+    assert [r.x for r in store.read("t").collect()] == [2]
