@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martcube.llm.documents import content
+from martcube.llm.tables import stored
 
 _RAW = "script|style|noscript|template|textarea|svg|iframe|title|select|button|object|math|canvas|audio|video"
 _TOKEN = re.compile(
@@ -214,7 +215,8 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
     further columns are ignored.
     """
     own = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), _host(url).alias("host"), content(html).alias("html"))
-    wrappers = infer_wrappers(own.select("host", "html"))
+    # As a stored table its size is known: it is broadcast while small, and a large host's pages can be split after.
+    wrappers = stored(infer_wrappers(own.select("host", "html")), "wrappers")
 
     @F.pandas_udf("string")
     def text(page: pd.Series, container: pd.Series) -> pd.Series:
