@@ -201,6 +201,36 @@ def sales_by_product_day(wh: Warehouse) -> DataFrame:
     )
 
 
+def sales_by_product_month(wh: Warehouse) -> DataFrame:
+    """Product-month sales (storeless lines included), read from the stored aggregate."""
+    return wh.agg_sales_product_month.join(wh.dim_product.select("product_key", "product_code"), "product_key").select(
+        "year",
+        "month",
+        "product_code",
+        "total_quantity",
+        "total_sales",
+        period_label("year", "month").alias("period_month"),
+    )
+
+
+def inventory_by_store_day(wh: Warehouse) -> DataFrame:
+    """Stock of all products per store and snapshot date, with the store's code and city."""
+    stores = wh.dim_store.select("store_key", "store_code", "city_key").join(
+        wh.dim_city.select("city_key", F.col("city_name").alias("city")), "city_key", "inner"
+    )
+    sums = wh.fact_inventory.groupBy("store_key", "date_key", "year").agg(
+        F.sum(F.col("quantity").cast("long")).alias("total_inventory")
+    )
+    return sums.join(stores, "store_key", "inner").select(
+        "year",
+        key_month("date_key").alias("month"),
+        key_day("date_key").alias("day"),
+        "city",
+        "store_code",
+        "total_inventory",
+    )
+
+
 def inventory_by_day(wh: Warehouse) -> DataFrame:
     """One row per stock fact row with its date parts, city, store and product."""
     stores = wh.dim_store.select("store_key", "store_code", "city_key").join(

@@ -12,6 +12,7 @@ its days, never a re-sum of daily winners.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 
 from martcube.functions import text_match
 from martcube.operators import LEVEL_COLUMNS, period_change, pivot_long, resolve_level, sum_by, top_per_period
-from martcube.plans.aggregates import inventory_by_day, sales_by_city_day, sales_by_product_day
+from martcube.plans.aggregates import (
+    inventory_by_day,
+    inventory_by_store_day,
+    sales_by_city_day,
+    sales_by_product_day,
+    sales_by_product_month,
+)
 from martcube.plans.warehouse import Warehouse
 
 SALES = ["total_quantity", "total_sales"]
@@ -99,7 +106,8 @@ def top_product(
     Lines without a store count here.
     """
     level = resolve_level(operation, time_level) if not path else path_level(path)
-    c = drill_path(_slice(sales_by_product_day(wh), product=("product_code", product_code, "equals")), path)
+    cube = sales_by_product_day(wh) if level == "day" else sales_by_product_month(wh)
+    c = drill_path(_slice(cube, product=("product_code", product_code, "equals")), path)
     cols = LEVEL_COLUMNS[level]
     totals = sum_by(c, cols + ["product_code"], SALES)
     best = top_per_period(
@@ -109,6 +117,13 @@ def top_product(
     return best.join(names, "product_code", "left").select(*cols, "product_code", "product_description", *SALES)
 
 
+def _stock(wh: Warehouse, product_code: str) -> DataFrame:
+    """Stock per store and day: of one product, or of all when none is named."""
+    if not product_code:
+        return inventory_by_store_day(wh)
+    return inventory_by_day(wh).where(F.col("product_code") == product_code)
+
+
 def top_city_by_inventory(
     wh: Warehouse,
     operation: str = "roll_up",
@@ -119,7 +134,7 @@ def top_city_by_inventory(
 ) -> DataFrame:
     """City (by name) holding the most stock per period; stock sums all counts in the period."""
     level = resolve_level(operation, time_level) if not path else path_level(path)
-    c = _slice(inventory_by_day(wh), city=("city", city_name, "regex"), product=("product_code", product_code, "equals"))
+    c = _slice(_stock(wh, product_code), city=("city", city_name, "regex"))
     c = drill_path(c, path)
     cols = LEVEL_COLUMNS[level]
     totals = sum_by(c, cols + ["city"], ["total_inventory"])
@@ -137,9 +152,7 @@ def top_store_by_inventory(
 ) -> DataFrame:
     """Store holding the most stock per period, with its current city; ties to the smaller code."""
     level = resolve_level(operation, time_level) if not path else path_level(path)
-    c = _slice(
-        inventory_by_day(wh), store=("store_code", store_code, "equals"), product=("product_code", product_code, "equals")
-    )
+    c = _slice(_stock(wh, product_code), store=("store_code", store_code, "equals"))
     c = drill_path(c, path)
     cols = LEVEL_COLUMNS[level]
     totals = sum_by(c, cols + ["store_code", "city"], ["total_inventory"])
@@ -159,9 +172,12 @@ ANALYSES = {
 def drill(wh: Warehouse, analysis: str, path: Sequence[int] = (), **filters) -> DataFrame:
     """Drill any analysis into one member: ``()`` years, ``(y,)`` its months,
     ``(y, m)`` its days.  The path filters the cuboid before aggregating, so
-    the first period of a drilled trend has no previous value."""
+    the first period of a drilled trend has no previous value.  A city name
+    is matched as plain text, so every name in a result can be drilled into."""
     if analysis not in ANALYSES:
         raise ValueError(f"unknown analysis {analysis!r}; use one of {sorted(ANALYSES)}")
+    if filters.get("city_name"):
+        filters["city_name"] = re.escape(filters["city_name"])
     return ANALYSES[analysis](wh, path=tuple(path), **filters)
 
 
@@ -174,7 +190,7 @@ def pivot_city_month_sales(wh: Warehouse, city_name: str = "") -> DataFrame:
 
 
 def pivot_product_month_quantity(wh: Warehouse, product_code: str = "") -> DataFrame:
-    c = _slice(sales_by_product_day(wh), product=("product_code", product_code, "equals"))
+    c = _slice(sales_by_product_month(wh), product=("product_code", product_code, "equals"))
     return pivot_long(
         c.select("product_code", "period_month", "total_quantity"), "product_code", "period_month", "total_quantity"
     )

@@ -26,7 +26,7 @@ SHARED_LOAD_TIME = dt.datetime(2025, 1, 1)
 
 @dataclass
 class Build:
-    source_dir: str
+    source_dir: str | dict[str, DataFrame]
     store: TableStore
     raw: dict[str, DataFrame]
 
@@ -45,12 +45,15 @@ class Build:
 
 def build(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | dict[str, DataFrame],
     root: str | None = None,
     loaded_at: dt.datetime | None = None,
     stages=("merge", "load", "cubes"),
 ) -> Build:
-    """Run the selected stages of the chain into ``root`` (a new folder by default)."""
+    """Run the selected stages of the chain into ``root`` (a new folder by default).
+
+    The source is a folder of extracts or the nine tables as DataFrames.
+    """
     store = TableStore(spark, root or scratch_path(spark, "warehouse"))
     raw = read_sources(spark, source_dir)
     if "merge" in stages:

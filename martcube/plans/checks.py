@@ -70,14 +70,11 @@ def check_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
     for child, col, parent, pcol in RELATIONS:
         c = raw[child].select(normalize_code(col).alias(col))
         p = raw[parent].select(normalize_code(pcol).alias(pcol))
-        orphans = check_references(c, p, {col: pcol})
+        # Counted before the join, a code held by many rows is a single row in it.
+        counts = c.groupBy(col).agg(F.count(F.lit(1)).alias("child_rows"))
         parts.append(
-            orphans.groupBy(col)
-            .agg(F.count(F.lit(1)).alias("child_rows"))
-            .select(
-                F.lit(f"{child}.{col}").alias("relation"),
-                F.col(col).alias("missing_code"),
-                F.col("child_rows").cast("long"),
+            check_references(counts, p, {col: pcol}).select(
+                F.lit(f"{child}.{col}").alias("relation"), F.col(col).alias("missing_code"), "child_rows"
             )
         )
     return _union(parts)

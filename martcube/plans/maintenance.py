@@ -45,7 +45,7 @@ REJECTION_SCHEMA = T.StructType(
 )
 
 
-def land_sources(spark: SparkSession, source_dir: str, landing: TableStore) -> DataFrame:
+def land_sources(spark: SparkSession, source_dir: str | dict[str, DataFrame], landing: TableStore) -> DataFrame:
     """Copy the nine source tables, unchanged, into ``landing``.
 
     Each table is read with its declared schema (Spark splits the files into
@@ -111,7 +111,7 @@ STAGES = ("merge", "build", "load", "cubes")
 
 def full_refresh(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | dict[str, DataFrame],
     store: TableStore,
     merge: bool = True,
     build: bool = True,

@@ -88,22 +88,18 @@ def stores_for_customer(wh: Warehouse, customer_code: str = "", product_code: st
     """Stores carrying a product the customer ordered, each combination once."""
     lines = _lines(wh, customer_code, product_code=product_code).select(
         "customer_code", "customer_name", "product_key", "product_code", "date_key"
-    )
+    ).distinct()
     carriers = wh.agg_inventory_store_product.select("store_key", "product_key").join(
         _stores(wh).select("store_key", "store_code", "city", "phone"), "store_key", "inner"
     )
-    return (
-        lines.join(carriers, "product_key", "inner")
-        .select(
-            "customer_code",
-            "customer_name",
-            "product_code",
-            key_to_date("date_key").alias("order_date"),
-            "store_code",
-            "city",
-            "phone",
-        )
-        .distinct()
+    return lines.join(carriers, "product_key", "inner").select(
+        "customer_code",
+        "customer_name",
+        "product_code",
+        key_to_date("date_key").alias("order_date"),
+        "store_code",
+        "city",
+        "phone",
     )
 
 
@@ -241,18 +237,27 @@ def sales_report(wh: Warehouse, level: str = "year", city: str = "", product: st
 
 def sales_report_pivot(wh: Warehouse, city: str = "", product: str = "", customer: str = "") -> DataFrame:
     """Product description x city name -> sales, long form with empty cells 0."""
-    lines = _report_filters(labelled_sales(wh), city, product, customer)
-    cells = lines.groupBy("product", "city").agg(
+    lines = wh.fact_sales.where(F.col("store_key").isNotNull())
+    if customer:
+        chosen = _like(wh.dim_customer, "customer_name", customer)
+        lines = lines.join(chosen.select("customer_key"), "customer_key", "left_semi")
+    # Summed by key first, so the names join one row per store and product.
+    sums = lines.groupBy("store_key", "product_key").agg(
         F.sum(F.col("line_total").cast("decimal(38,2)")).cast("decimal(38,2)").alias("total_sales")
     )
-    return pivot_long(cells, "product", "city", "total_sales")
+    stores = _like(_stores(wh), "city", city).select("store_key", "city")
+    products = _like(wh.dim_product, "description", product).select("product_key", F.col("description").alias("product"))
+    cells = sums.join(stores, "store_key", "inner").join(products, "product_key", "inner")
+    return pivot_long(cells.select("product", "city", "total_sales"), "product", "city", "total_sales")
 
 
 def labelled_inventory(wh: Warehouse) -> DataFrame:
+    """Stock of all snapshot dates per store and product, labelled by city, store code and product description."""
     stores = _stores(wh).select("store_key", "store_code", "city")
     products = wh.dim_product.select("product_key", F.col("description").alias("product"))
-    return wh.fact_inventory.join(stores, "store_key", "inner").join(products, "product_key", "inner").select(
-        "city", F.col("store_code").alias("store"), "product", "quantity"
+    sums = wh.agg_inventory_store_product
+    return sums.join(stores, "store_key", "inner").join(products, "product_key", "inner").select(
+        "city", F.col("store_code").alias("store"), "product", "total_inventory"
     )
 
 
@@ -264,16 +269,13 @@ def inventory_report(wh: Warehouse, city: str = "", product: str = "", level: st
     """
     del level, customer
     rows = _like(_like(labelled_inventory(wh), "city", city), "product", product)
-    return rows.groupBy("city", "store", "product").agg(
-        F.sum(F.col("quantity").cast("long")).alias("total_inventory")
-    )
+    return rows.groupBy("city", "store", "product").agg(F.sum("total_inventory").alias("total_inventory"))
 
 
 def inventory_report_pivot(wh: Warehouse, city: str = "", product: str = "") -> DataFrame:
     """Product description x city name -> stock, long form with empty cells 0."""
     rows = _like(_like(labelled_inventory(wh), "city", city), "product", product)
-    cells = rows.groupBy("product", "city").agg(F.sum(F.col("quantity").cast("long")).alias("total_inventory"))
-    return pivot_long(cells, "product", "city", "total_inventory")
+    return pivot_long(rows, "product", "city", "total_inventory")
 
 
 def latest_stock(wh: Warehouse) -> DataFrame:

@@ -53,6 +53,12 @@ def scan_jdbc(
     return df.select(*[df[c.name].cast(c.dtype).alias(c.name) for c in spec.columns])
 
 
-def read_sources(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """All nine raw source tables, keyed by their source names."""
+def read_sources(spark: SparkSession, location: str | dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All nine raw source tables, keyed by their source names.
+
+    ``location`` is a folder of Parquet extracts, or the tables themselves, for
+    example read from a database with :func:`scan_jdbc`.
+    """
+    if isinstance(location, dict):
+        return {name: location[name].select(*spec.names) for name, spec in RAW.items()}
     return {name: scan_source(spark, location, spec) for name, spec in RAW.items()}
