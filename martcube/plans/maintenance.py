@@ -170,8 +170,9 @@ def rerun_order_slice(store: TableStore, integrated: dict[str, DataFrame], prefi
     """Replace the sales fact rows of orders whose code starts with ``prefix``
     by the rows the load produces for them from ``integrated``.
 
-    Rows outside the slice are untouched; the fact switches to the new
-    contents in one commit, so a rerun gives the same rows again.
+    Only the data folders (one for each load and year) that hold rows of the
+    slice are rewritten.  The fact switches to the new contents in one commit,
+    so a rerun gives the same rows again.
     """
     wh = Warehouse(store)
     dims = {n: wh.table(n) for n in DIMENSIONS}
@@ -179,9 +180,11 @@ def rerun_order_slice(store: TableStore, integrated: dict[str, DataFrame], prefi
     sliced = dict(integrated)
     sliced["sales_order"] = integrated["sales_order"].where(in_slice)
     sliced["order_line"] = integrated["order_line"].where(in_slice)
-    current = wh.fact_sales
-    rows = new_fact_rows(sales_fact_rows(sliced, dims), None, [], "fact_order_id", id_base=current)
-    store.write_spec(FACT_SALES, replace_where(current, rows.select(*FACT_SALES.names), in_slice))
+    held = store.read("fact_sales", with_folder=True).where(in_slice).select("_folder").distinct()
+    touched = [r[0] for r in held.collect()]  # names of folders
+    rows = new_fact_rows(sales_fact_rows(sliced, dims), None, [], "fact_order_id", id_base=wh.fact_sales)
+    changed = replace_where(store.read("fact_sales", touched), rows.select(*FACT_SALES.names), in_slice)
+    store.write_spec(FACT_SALES, changed, mode="append", instead_of=touched)
 
 
 def fill_calendar(store: TableStore, start, end) -> DataFrame:

@@ -200,6 +200,7 @@ def inventory_fact_rows(integrated: dict[str, DataFrame], dims: dict[str, DataFr
             "store_key",
             "product_key",
             "quantity",
+            F.col("created_at").alias("recorded_at"),
             F.year("snapshot_date").alias("year"),
         )
     )

@@ -416,6 +416,7 @@ FACT_INVENTORY = TableSpec(
         Column("store_key", LONG, False, "Store"),
         Column("product_key", LONG, False, "Product"),
         Column("quantity", INT, False, "Units counted"),
+        Column("recorded_at", TS, True, "When the source recorded the count"),
         Column("year", INT, False, "Year of the snapshot date (partition column)"),
     ),
     key=("fact_inventory_id",),

@@ -10,9 +10,12 @@ writes a new folder and commits again.  Nothing is deleted.
 
 Layout of a table ``name`` under ``root``::
 
-    root/name/d-<id>/...            data folders (Parquet, maybe partitioned)
+    root/name/batch=<id>/...        data of one write (Parquet, maybe partitioned)
     root/name/_commits/<n>.json     {"dirs": [...], "schema": ..., "meta": {...}}
 
+A commit names data folders down to the partition (``batch=<id>/year=2024``), so
+a later one can replace a single year.  One scan reads all of them.
+
 All file-system access goes through the Hadoop FileSystem API, so roots on
 HDFS or object stores work the same as local folders.
 """
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,8 @@ from pyspark.sql import types as T
 
 from martcube.schema import TableSpec
 
+_BATCH = "batch"
+
 
 class TableStore:
     """A folder of atomically committed Parquet tables."""
@@ -73,8 +79,15 @@ class TableStore:
     def _commit(self, name: str, dirs: list[str], schema: T.StructType, partition_by, meta: dict) -> None:
         last = self._last_commit(name)
         n = 1 if last is None else last[0] + 1
+        # How far each stream has come stays known, whoever commits next.
+        streams = {**({} if last is None else last[1]["meta"].get("streams", {})), **meta.get("streams", {})}
         body = json.dumps(
-            {"dirs": dirs, "schema": schema.json(), "partition_by": list(partition_by), "meta": meta}
+            {
+                "dirs": dirs,
+                "schema": schema.json(),
+                "partition_by": list(partition_by),
+                "meta": {**meta, "streams": streams},
+            }
         )
         # A finished file is renamed into place, so a reader never finds half a commit.
         unfinished = self._Path(f"{self._commit_dir(name)}/{n:020d}-{uuid.uuid4().hex}.tmp")
@@ -98,12 +111,6 @@ class TableStore:
         last = self._last_commit(name)
         return {} if last is None else last[1].get("meta", {})
 
-    def path_of(self, name: str) -> list[str]:
-        last = self._last_commit(name)
-        if last is None:
-            raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-        return [f"{self.root}/{name}/{d}" for d in last[1]["dirs"]]
-
     def read(self, name: str, folders: list[str] | None = None, with_folder: bool = False) -> DataFrame:
         """The table as last committed (or only the given data ``folders``).
 
@@ -119,48 +126,51 @@ class TableStore:
         if not dirs:
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn("_folder", F.lit(None).cast("string")) if with_folder else empty
-        # Each data folder is its own Parquet dataset (partition discovery
-        # works per folder), so appended folders are read one by one.
-        out = None
-        for d in dirs:
-            part = self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{d}").select(*schema.fieldNames())
-            if with_folder:
-                part = part.withColumn("_folder", F.lit(d))
-            out = part if out is None else out.unionByName(part)
-        return out
+        levels = [_BATCH, *info["partition_by"]]
+        folder = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in levels])
+        rows = (
+            self.spark.read.schema(T.StructType([*schema.fields, T.StructField(_BATCH, T.StringType())]))
+            .option("basePath", f"{self.root}/{name}")
+            .parquet(*[f"{self.root}/{name}/{d}" for d in dirs])
+        )
+        return rows.select(*schema.fieldNames(), *([folder.alias("_folder")] if with_folder else []))
 
     def folders(self, name: str) -> list[str]:
         last = self._last_commit(name)
         return [] if last is None else list(last[1]["dirs"])
 
-    def replace_folders(
-        self, name: str, drop: list[str], df: DataFrame, partition_by=(), meta: dict | None = None
-    ) -> None:
-        """Commit the table as its current folders minus ``drop`` plus one new
-        folder holding ``df`` (which should carry the kept rows of ``drop``)."""
-        folder = self._write_dir(name, df, partition_by)
-        dirs = [d for d in self.folders(name) if d not in set(drop)] + [folder]
-        self._commit(name, dirs, df.schema, partition_by, meta or {})
-
     def _write_dir(self, name: str, df: DataFrame, partition_by) -> str:
-        folder = f"d-{uuid.uuid4().hex}"
+        folder = f"{_BATCH}={uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/{folder}")
         return folder
 
+    def _parts(self, name: str, folder: str, partition_by) -> list[str]:
+        """The partition folders that one write made; the folder itself without partitions."""
+        if not partition_by:
+            return [folder]
+        found = self._fs.globStatus(self._Path(f"{self.root}/{name}/{folder}" + "/*=*" * len(partition_by)))
+        depth = len(partition_by) + 1
+        return sorted("/".join(st.getPath().toString().split("/")[-depth:]) for st in found or [])
+
     def overwrite(self, name: str, df: DataFrame, partition_by=(), meta: dict | None = None) -> None:
         """Replace the table's contents; readers switch only after the write completes."""
-        folder = self._write_dir(name, df, partition_by)
-        self._commit(name, [folder], df.schema, partition_by, meta or {})
+        self.commit_folder(name, self._write_dir(name, df, partition_by), df.schema, partition_by, meta)
 
-    def append(self, name: str, df: DataFrame, partition_by=(), meta: dict | None = None) -> None:
-        """Add rows to the table (creating it if absent) in one commit."""
-        last = self._last_commit(name)
+    def append(
+        self, name: str, df: DataFrame, partition_by=(), meta: dict | None = None, instead_of: Collection[str] = ()
+    ) -> None:
+        """Add rows to the table (creating it if absent) in one commit.
+
+        The rows take the place of the data folders in ``instead_of``, if any,
+        so ``df`` should carry what is to stay of them.
+        """
         folder = self._write_dir(name, df, partition_by)
-        dirs = ([] if last is None else list(last[1]["dirs"])) + [folder]
-        self._commit(name, dirs, df.schema, partition_by, meta or {})
+        kept = [d for d in self.folders(name) if d not in set(instead_of)]
+        added = self._parts(name, folder, partition_by)
+        self._commit(name, kept + added, df.schema, partition_by, {**(meta or {}), "added": added})
 
     def create_empty(self, spec: TableSpec) -> bool:
         """Create ``spec`` as an empty table unless it exists; True when created."""
@@ -169,13 +179,20 @@ class TableStore:
         self._commit(spec.name, [], spec.schema, spec.partition_by, {"created_empty": True})
         return True
 
-    def write_spec(self, spec: TableSpec, df: DataFrame, mode: str = "overwrite", meta: dict | None = None):
+    def write_spec(
+        self,
+        spec: TableSpec,
+        df: DataFrame,
+        mode: str = "overwrite",
+        meta: dict | None = None,
+        instead_of: Collection[str] = (),
+    ):
         """Write ``df`` conformed to ``spec`` (column order and types)."""
         conformed = df.select(*[df[c.name].cast(c.dtype).alias(c.name) for c in spec.columns])
         if mode == "overwrite":
             self.overwrite(spec.name, conformed, spec.partition_by, meta)
         elif mode == "append":
-            self.append(spec.name, conformed, spec.partition_by, meta)
+            self.append(spec.name, conformed, spec.partition_by, meta, instead_of)
         else:
             raise ValueError(f"unknown write mode {mode!r}")
 
@@ -184,7 +201,7 @@ class TableStore:
         return self._write_dir(name, df, partition_by)
 
     def commit_folder(self, name: str, folder: str, schema: T.StructType, partition_by=(), meta=None):
-        self._commit(name, [folder], schema, partition_by, meta or {})
+        self._commit(name, self._parts(name, folder, partition_by), schema, partition_by, meta or {})
 
     def remove_own_folder(self, path: str) -> None:
         """Delete an uncommitted staging folder that this run wrote itself."""

@@ -10,8 +10,14 @@ so a batch replayed after a restart is recognised and not applied twice.
 Order lines may arrive in any order.  A pair (order, product) keeps its
 earliest-recorded version: a later version is quarantined as
 ``duplicate_key``; an earlier version arriving after the pair was loaded
-replaces it (the replaced version is quarantined).  Lines recorded long
-after their order date are loaded like any other.
+replaces it (the replaced version is quarantined once).  Of a pair without an
+order or product, too, only the earliest version is an ``orphan``.  Lines
+recorded long after their order date are loaded like any other.
+
+Of several counts of one day the latest stays, whichever arrived first.
+
+A store remembers how far each stream has come, so keep a stream's checkpoint
+as long as its store.
 """
 
 from __future__ import annotations
@@ -23,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martcube.functions import date_key, date_parts, key_day, key_month, key_year, line_total
 from martcube.operators import split_by_parent, split_first_per_key, upsert, with_copies
 from martcube.plans.integrate import expand_copies, normalized, quarantine_rows, read_integration, rejection_reason
-from martcube.plans.warehouse import Warehouse, order_stores
-from martcube.schema import AGG_SALES_CITY_DAY, DIM_DATE, FACT_INVENTORY, FACT_SALES, QUARANTINE, RAW
+from martcube.plans.warehouse import INVENTORY_NATURAL_KEY, SALES_NATURAL_KEY, Warehouse, order_stores
+from martcube.schema import AGG_SALES_CITY_DAY, DIM_DATE, FACT_INVENTORY, FACT_SALES, QUARANTINE, RAW, TableSpec
 from martcube.sources import TableStore
 
 PAIR = ["order_code", "product_code"]
@@ -39,19 +45,70 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
 
 
 def _done(store: TableStore, table: str, stream: str, batch_id: int) -> bool:
-    meta = store.meta(table)
-    return meta.get("stream") == stream and meta.get("batch", -1) >= batch_id
+    return store.meta(table).get("streams", {}).get(stream, -1) >= batch_id
 
 
 def _mark(stream: str, batch_id: int) -> dict:
-    return {"stream": stream, "batch": batch_id}
+    return {"streams": {stream: batch_id}}
 
 
 def _append_quarantine(store: TableStore, rows: DataFrame, stream: str, batch_id: int) -> None:
+    if not _done(store, "quarantine", stream, batch_id):
+        store.write_spec(QUARANTINE, expand_copies(rows), "append", _mark(stream, batch_id))
+
+
+def _quarantine_lines(store: TableStore, rows: DataFrame, orphans: DataFrame, stream: str, batch_id: int) -> None:
+    """Quarantine ``rows``, and ``orphans`` as such unless an earlier version of the pair is known.
+
+    Orphans of former batches that turn out to be later versions get the reason ``duplicate_key``.
+    """
     if _done(store, "quarantine", stream, batch_id):
         return
-    store.append("quarantine", expand_copies(rows).select(*QUARANTINE.names), QUARANTINE.partition_by,
-                 _mark(stream, batch_id))
+    field = lambda name, dtype: F.get_json_object("payload", f"$.{name}").cast(dtype)
+    version = F.struct("recorded_at", field("quantity", "int"), field("unit_price", "decimal(18,2)"))
+    is_orphan = (F.col("table_name") == "order_line") & (F.col("reason") == "orphan")
+    reason = F.when(is_orphan & (version > F.col("_first")), "duplicate_key").otherwise(F.col("reason"))
+
+    held = store.read("quarantine", with_folder=True).where(is_orphan)
+    held = held.join(orphans.select("row_key").distinct(), "row_key", "left_semi")
+    versions = held.select("row_key", version.alias("_v")).union(orphans.select("row_key", version.alias("_v")))
+    first = versions.groupBy("row_key").agg(F.min("_v").alias("_first"))
+    later = held.join(first, "row_key").where(version > F.col("_first"))
+    touched = [r[0] for r in later.select("_folder").distinct().collect()]  # names of folders
+
+    new = expand_copies(rows.unionByName(orphans.join(first, "row_key").withColumn("reason", reason).drop("_first")))
+    if touched:
+        corrected = store.read("quarantine", touched).join(first, "row_key", "left").withColumn("reason", reason)
+        new = new.unionByName(corrected.drop("_first"))
+    store.write_spec(QUARANTINE, new, "append", _mark(stream, batch_id), touched)
+
+
+def _highest_id(store: TableStore, table: str, id: str) -> int:
+    """The highest row id; after a batch only that batch's data is read for it."""
+    meta = store.meta(table)
+    before = meta.get("highest_before")
+    recent = store.read(table, None if before is None else meta["added"])
+    return max(recent.agg(F.max(id)).first()[0] or 0, before or 0)
+
+
+def _put_rows(
+    store: TableStore, spec: TableSpec, keys: list[str], rows: DataFrame, replaced: DataFrame, stream: str, batch_id: int
+) -> None:
+    """Add ``rows`` to a fact; stored rows with the keys of ``replaced`` make way.
+
+    Only the data folders (one for each load and year) that hold such rows are rewritten.
+    """
+    id = spec.key[0]
+    highest = _highest_id(store, spec.name, id)
+    new = rows.withColumn(id, F.monotonically_increasing_id() + F.lit(highest + 1)).select(*spec.names)
+    replaced = replaced.select(*keys)
+    years = [r[0] for r in replaced.select("year").distinct().collect()]  # a handful
+    touched = []
+    if years:
+        stored = store.read(spec.name, with_folder=True).where(F.col("year").isin(years))
+        touched = [r[0] for r in stored.join(replaced, keys, "left_semi").select("_folder").distinct().collect()]
+        new = store.read(spec.name, touched).join(replaced, keys, "left_anti").select(*spec.names).unionByName(new)
+    store.write_spec(spec, new, "append", {**_mark(stream, batch_id), "highest_before": highest}, touched)
 
 
 def _validated(batch: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
@@ -62,12 +119,6 @@ def _validated(batch: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return flagged.where("_reason IS NULL").drop("_reason"), bad
 
 
-def _split_parent(rows: DataFrame, parent: DataFrame, col: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """(rows with a kept parent, quarantine rows for orphans)."""
-    kept, orphans = split_by_parent(rows, parent, col)
-    return kept, quarantine_rows(table, orphans, "orphan")
-
-
 class OrderLineBatches:
     """foreachBatch handler loading order lines into fact_sales."""
 
@@ -82,15 +133,15 @@ class OrderLineBatches:
         wh = Warehouse(store)
         integrated = read_integration(store)
         passing, bad = _validated(batch, "order_line")
-        passing, orphan_orders = _split_parent(passing, integrated["sales_order"], "order_code", "order_line")
-        passing, orphan_products = _split_parent(passing, integrated["product"], "product_code", "order_line")
         first, later = split_first_per_key(passing, PAIR, ["recorded_at"], ignore=["_copies"])
-        # Orders of the batch with customer, fulfilling store and dates.
-        orders = order_stores(integrated["sales_order"], wh.dim_customer, wh.dim_store).join(
-            first.select("order_code").distinct(), "order_code", "left_semi"
-        )
+        # Narrowed to the batch's orders first, the order table is read but not shuffled.
+        orders = integrated["sales_order"].join(first.select("order_code").distinct(), "order_code", "left_semi")
+        first, no_order = split_by_parent(first, orders, "order_code")
+        first, no_product = split_by_parent(first, integrated["product"], "product_code")
+        orphans = quarantine_rows("order_line", no_order.unionByName(no_product), "orphan")
+        rejected = bad.unionByName(quarantine_rows("order_line", later, "duplicate_key"))
         candidates = (
-            first.join(orders, "order_code")
+            first.join(order_stores(orders, wh.dim_customer, wh.dim_store), "order_code")
             .join(wh.dim_product.select("product_code", "product_key"), "product_code")
             .select(
                 date_key("order_date").alias("date_key"),
@@ -108,63 +159,32 @@ class OrderLineBatches:
             )
         ).cache()
         try:
-            self._apply(wh, candidates, bad, orphan_orders, orphan_products, later, batch_id)
+            self._apply(wh, candidates, rejected, orphans, batch_id)
         finally:
             candidates.unpersist()
 
-    def _apply(self, wh, candidates, bad, orphan_orders, orphan_products, later, batch_id):
+    def _apply(self, wh: Warehouse, candidates: DataFrame, rejected: DataFrame, orphans: DataFrame, batch_id: int) -> None:
         store = self.store
-        fact = wh.fact_sales
+        keys = SALES_NATURAL_KEY
+        version = F.struct("recorded_at", "quantity", "unit_price")
         years = [r[0] for r in candidates.select("year").distinct().collect()]  # a handful of years
-        current = fact.where(F.col("year").isin(years)).join(
-            candidates.select("order_code", "product_key").distinct(), ["order_code", "product_key"], "left_semi"
+        current = wh.fact_sales.where(F.col("year").isin(years)).join(
+            candidates.select(*keys).distinct(), keys, "left_semi"
         )
-        cur = current.select(
-            "order_code", "product_key", F.struct("recorded_at", "quantity", "unit_price").alias("_cur")
-        )
-        joined = candidates.join(cur, ["order_code", "product_key"], "left")
-        new_version = F.struct("recorded_at", "quantity", "unit_price")
-        inserts = joined.where(F.col("_cur").isNull())
-        replaces = joined.where(F.col("_cur").isNotNull() & (new_version < F.col("_cur")))
-        losers = joined.where(F.col("_cur").isNotNull() & (new_version > F.col("_cur")))
-        rejected = [bad, orphan_orders, orphan_products, quarantine_rows("order_line", later, "duplicate_key"),
-                    quarantine_rows("order_line", losers.select(*RAW["order_line"].names, "_copies"),
-                                     "duplicate_key")]
-        replaced_old = current.join(replaces.select("order_code", "product_key"), ["order_code", "product_key"],
-                                    "left_semi").join(
+        joined = candidates.join(current.select(*keys, version.alias("_cur")), keys, "left")
+        replaces = joined.where(version < F.col("_cur"))
+        losers = joined.where(version > F.col("_cur"))
+        replaced = current.join(replaces.select(*keys), keys, "left_semi").join(
             wh.dim_product.select("product_key", "product_code"), "product_key"
-        ).withColumn("_copies", F.lit(1).cast("long"))
-        rejected.append(quarantine_rows("order_line", replaced_old, "duplicate_key"))
-        q = rejected[0]
-        for r in rejected[1:]:
-            q = q.unionByName(r)
-        _append_quarantine(store, q, self.name, batch_id)
-
-        if not _done(store, "fact_sales", self.name, batch_id):
-            base = fact.agg(F.max("fact_order_id")).first()[0] or 0
-            fresh = inserts.unionByName(replaces).withColumn(
-                "fact_order_id", F.monotonically_increasing_id() + F.lit(base + 1)
+        )
+        for rows in (losers, replaced.withColumn("_copies", F.lit(1).cast("long"))):
+            rejected = rejected.unionByName(
+                quarantine_rows("order_line", rows.select(*RAW["order_line"].names, "_copies"), "duplicate_key")
             )
-            pairs = ["order_code", "product_key"]
-            # Data folders holding a version that an earlier one replaces (few).
-            touched = [
-                r[0]
-                for r in store.read("fact_sales", with_folder=True)
-                .where(F.col("year").isin(years))
-                .join(replaces.select(*pairs), pairs, "left_semi")
-                .select("_folder")
-                .distinct()
-                .collect()
-            ]
-            if touched:
-                # Rewrite only those folders: their other rows plus this batch's rows.
-                kept = store.read("fact_sales", folders=touched).join(replaces.select(*pairs), pairs, "left_anti")
-                rows = kept.unionByName(fresh.select(*FACT_SALES.names))
-                conformed = rows.select(*[F.col(c.name).cast(c.dtype) for c in FACT_SALES.columns])
-                store.replace_folders("fact_sales", touched, conformed, FACT_SALES.partition_by,
-                                      _mark(self.name, batch_id))
-            else:
-                store.write_spec(FACT_SALES, fresh, mode="append", meta=_mark(self.name, batch_id))
+        _quarantine_lines(store, rejected, orphans, self.name, batch_id)
+        if not _done(store, "fact_sales", self.name, batch_id):
+            new = joined.where(F.col("_cur").isNull() | (version < F.col("_cur")))
+            _put_rows(store, FACT_SALES, keys, new, replaces, self.name, batch_id)
         if self.update_city_day:
             self._update_city_day(Warehouse(store), candidates, batch_id)
 
@@ -215,10 +235,10 @@ class StockBatches:
         wh = Warehouse(store)
         integrated = read_integration(store)
         passing, bad = _validated(batch, "stock")
-        passing, orphan_stores = _split_parent(passing, integrated["store"], "store_code", "stock")
-        passing, orphan_products = _split_parent(passing, integrated["product"], "product_code", "stock")
-        q = bad.unionByName(orphan_stores).unionByName(orphan_products)
-        _append_quarantine(store, q, self.name, batch_id)
+        passing, no_store = split_by_parent(passing, integrated["store"], "store_code")
+        passing, no_product = split_by_parent(passing, integrated["product"], "product_code")
+        orphans = quarantine_rows("stock", no_store.unionByName(no_product), "orphan")
+        _append_quarantine(store, bad.unionByName(orphans), self.name, batch_id)
         if _done(store, "fact_inventory", self.name, batch_id):
             return
         counts = (
@@ -235,16 +255,15 @@ class StockBatches:
             )
         )
         _add_missing_dates(store, passing.select(F.to_date("recorded_at").alias("d")), batch_id)
-        keys = ["year", "date_key", "store_key", "product_key"]
-        latest = counts.groupBy(*keys).agg(F.max(F.struct("recorded_at", "quantity")).alias("_v")).select(
-            *keys, F.col("_v.quantity").alias("quantity")
-        )
-        fact = wh.fact_inventory
-        years = [r[0] for r in latest.select("year").distinct().collect()]
-        new = latest.join(fact.where(F.col("year").isin(years)).select(*keys), keys, "left_anti")
-        base = fact.agg(F.max("fact_inventory_id")).first()[0] or 0
-        new = new.withColumn("fact_inventory_id", F.monotonically_increasing_id() + F.lit(base + 1))
-        store.write_spec(FACT_INVENTORY, new, mode="append", meta=_mark(self.name, batch_id))
+        keys = INVENTORY_NATURAL_KEY
+        version = F.struct("recorded_at", "quantity")
+        latest = counts.groupBy(*keys).agg(F.max(version).alias("_v")).select(*keys, "_v.*")
+        years = [r[0] for r in latest.select("year").distinct().collect()]  # a handful of years
+        current = wh.fact_inventory.where(F.col("year").isin(years)).select(*keys, version.alias("_cur"))
+        joined = latest.join(current, keys, "left")
+        replaces = joined.where(version > F.col("_cur"))
+        new = joined.where(F.col("_cur").isNull() | (version > F.col("_cur")))
+        _put_rows(store, FACT_INVENTORY, keys, new, replaces, self.name, batch_id)
 
 
 def _add_missing_dates(store: TableStore, days: DataFrame, batch_id: int) -> None:

@@ -54,3 +54,14 @@ def test_a_stopped_commit_leaves_the_old_table(spark, scratch):
     assert [r.x for r in store.read("t").collect()] == [1]
     store.overwrite("t", spark.createDataFrame([(2,)], "x int"))
     assert [r.x for r in store.read("t").collect()] == [2]
+
+
+def test_a_write_can_replace_single_partitions(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.createDataFrame([(1, 2023), (2, 2024), (3, 2024)], "x int, year int")
+    store.overwrite("t", rows, ["year"])
+    before = store.folders("t")
+    folder = store.read("t", with_folder=True).where("x = 2").first()._folder
+    store.append("t", store.read("t", [folder]).where("x != 2"), ["year"], instead_of=[folder])
+    assert sorted(r.x for r in store.read("t").collect()) == [1, 3]
+    assert set(before) - set(store.folders("t")) == {folder}

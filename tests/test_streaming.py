@@ -4,6 +4,8 @@ same facts as the batch load of the same rows."""
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from martcube.plans.integrate import read_integration, run_integration
 from martcube.plans.warehouse import Warehouse, inventory_fact_by_code, load_warehouse, sales_fact_by_code
 from martcube.schema import RAW
@@ -69,3 +71,45 @@ def test_stock_counts_stream(spark, tmp_path):
     assert store.read("dim_date").where("date_key = 20240131").count() == 1
     reasons = sorted(r.reason for r in store.read("quarantine").where("table_name = 'stock'").collect())
     assert reasons == ["bad_value", "orphan", "orphan"]
+
+
+def _line(order, product, quantity, recorded_at):
+    return (order, product, quantity, D("10.00"), recorded_at)
+
+
+def test_orphan_versions_in_separate_batches(spark, tmp_path):
+    """Only the earliest version of a pair without an order is an orphan, as in the batch load."""
+    store = _warehouse_without(spark, str(tmp_path / "wh"), "order_line")
+    handler = OrderLineBatches(store)
+    schema = RAW["order_line"].schema
+    handler(spark.createDataFrame([_line("OR9", "PR1", 1, T2), _line("OR9", "PR2", 1, T1)], schema), 0)
+    handler(spark.createDataFrame([_line("OR9", "PR1", 2, T1), _line("OR9", "PR2", 2, T2)], schema), 1)
+    rows = store.read("quarantine").where("table_name = 'order_line'").collect()
+    assert sorted((r.row_key, r.recorded_at, r.reason) for r in rows) == [
+        ("OR9|PR1", T1, "orphan"),
+        ("OR9|PR1", T2, "duplicate_key"),
+        ("OR9|PR2", T1, "orphan"),
+        ("OR9|PR2", T2, "duplicate_key"),
+    ]
+
+
+def test_latest_count_of_a_day_stays_and_replays_change_nothing(spark, tmp_path):
+    store = _warehouse_without(spark, str(tmp_path / "wh"), "stock")
+    counts, lines = StockBatches(store), OrderLineBatches(store)
+    morning, noon, evening = (dt.datetime(2024, 1, 31, hour) for hour in (8, 12, 20))
+    batches = [
+        spark.createDataFrame([("ST1", "PR1", quantity, at), ("ST9", "PR1", 1, at)], RAW["stock"].schema)
+        for quantity, at in ((5, noon), (7, evening), (3, morning))
+    ]
+    orphan = spark.createDataFrame([_line("OR9", "PR1", 1, T1)], RAW["order_line"].schema)
+    for number, batch in enumerate(batches):
+        counts(batch, number)
+        lines(orphan.where(F.lit(number == 0)), number)
+    counts(batches[2], 2)
+    lines(orphan, 0)
+    assert [r.quantity for r in inventory_fact_by_code(Warehouse(store)).collect()] == [7]
+    reasons = store.read("quarantine").where("row_key LIKE 'ST9%' OR row_key = 'OR9|PR1'").groupBy("table_name").count()
+    # One row each for the orphan that the warehouse load had and the one that the stream brought.
+    assert {r[0]: r[1] for r in reasons.collect()} == {"stock": 3, "order_line": 2}
+    ids = [r[0] for r in Warehouse(store).fact_sales.select("fact_order_id").collect()]
+    assert len(ids) == len(set(ids))
