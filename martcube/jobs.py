@@ -17,6 +17,7 @@ from martcube.plans import aggregates as agg
 from martcube.plans import analyses as an
 from martcube.plans import checks
 from martcube.plans import dictionary
+from martcube.plans import insights
 from martcube.plans import maintenance as mt
 from martcube.plans import reports as rp
 from martcube.plans.build import SHARED_LOAD_TIME, shared_build
@@ -433,7 +434,7 @@ def sales_report_monthly(spark: SparkSession, source_dir: str, product: str = "b
 def sales_report_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily report for the city of the store with the smallest code."""
     wh = _wh(spark, source_dir)
-    return rp.sales_report(wh, "day", city=_first_store_city(wh))
+    return rp.sales_report(wh, "day", city=_first_store_city(wh), names="literal")
 
 
 def sales_report_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -541,3 +542,27 @@ def latest_stock_by_store_product(spark: SparkSession, source_dir: str) -> DataF
 def sales_by_customer_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales per customer type."""
     return rp.sales_by_customer_type(_wh(spark, source_dir))
+
+
+# --------------------------------------------------------------------------
+# Customers, assortment and prices
+# --------------------------------------------------------------------------
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return insights.customer_retention(_wh(spark, source_dir))
+
+
+def demand_not_carried(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products ordered from a city in which no store carries them."""
+    return insights.demand_not_carried(_wh(spark, source_dir))
+
+
+def price_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales of each product against its list price of the order date."""
+    built = shared_build(spark, source_dir)
+    return insights.price_discounts(built.wh, built.raw["product"])
+
+
+def drill_top_stock_city(spark: SparkSession, source_dir: str, year: int = 2023, city_name: str = "NG") -> DataFrame:
+    """City with the most stock in each month of a year, among those whose name contains a text."""
+    return an.drill(_wh(spark, source_dir), "top_city_by_inventory", (year,), city_name=city_name)

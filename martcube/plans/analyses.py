@@ -173,11 +173,12 @@ def drill(wh: Warehouse, analysis: str, path: Sequence[int] = (), **filters) ->
     """Drill any analysis into one member: ``()`` years, ``(y,)`` its months,
     ``(y, m)`` its days.  The path filters the cuboid before aggregating, so
     the first period of a drilled trend has no previous value.  A city name
-    is matched as plain text, so every name in a result can be drilled into."""
+    is matched as plain text without spaces around it, so every name in a
+    result can be drilled into."""
     if analysis not in ANALYSES:
         raise ValueError(f"unknown analysis {analysis!r}; use one of {sorted(ANALYSES)}")
     if filters.get("city_name"):
-        filters["city_name"] = re.escape(filters["city_name"])
+        filters["city_name"] = re.escape(filters["city_name"].strip())
     return ANALYSES[analysis](wh, path=tuple(path), **filters)
 
 

@@ -219,16 +219,20 @@ def labelled_sales(wh: Warehouse) -> DataFrame:
     )
 
 
-def _report_filters(df: DataFrame, city: str, product: str, customer: str) -> DataFrame:
-    return _like(_like(_like(df, "city", city), "product", product), "customer", customer)
-
+def sales_report(
+    wh: Warehouse, level: str = "year", city: str = "", product: str = "", customer: str = "", names: str = "like"
+) -> DataFrame:
+    """Sales by time level, city, product and customer names (equal names merge).
 
-def sales_report(wh: Warehouse, level: str = "year", city: str = "", product: str = "", customer: str = "") -> DataFrame:
-    """Sales by time level, city, product and customer names (equal names merge)."""
+    ``names`` is the dialect of the name filters; ``literal`` takes them as plain text.
+    """
     if level not in LEVEL_COLUMNS:
         raise ValueError(f"unknown level {level!r}")
     cols = LEVEL_COLUMNS[level]
-    lines = _report_filters(labelled_sales(wh), city, product, customer)
+    lines = labelled_sales(wh)
+    for column, text in (("city", city), ("product", product), ("customer", customer)):
+        if text:
+            lines = lines.where(text_match(column, text, names))
     return lines.groupBy(*cols, "city", "product", "customer").agg(
         F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
         F.sum(F.col("line_total").cast("decimal(38,2)")).cast("decimal(38,2)").alias("total_sales"),
