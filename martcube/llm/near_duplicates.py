@@ -4,10 +4,13 @@ Every text becomes a weighted set: its runs of five words, each weighted by its
 count times its inverse document frequency.  Improved consistent weighted
 sampling (Ioffe, 2010) draws ``SAMPLES`` shingles from each set such that two
 sets draw the same one with a probability equal to their weighted Jaccard
-similarity.  The draws are banded.  Instead of pairing all texts of a band,
-which grows with the square of a group, each band's texts are sorted by the band
-and then by all other draws, and neighbours are compared.  Candidates are then
-verified by their exact weighted Jaccard similarity.
+similarity.  The draws are banded, and texts that agree on a whole band share a
+bucket.  Two steps link them, both by exact weighted Jaccard similarity:
+
+* Each bucket's texts are sorted by all other draws.  Neighbours form groups, and
+  each text is compared with the first of its group.  That links most copies.
+* Buckets that still hold unlinked texts are compared in full, in blocks of
+  limited size, so every two texts of a bucket are compared or already linked.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +36,13 @@ BANDS, BAND_DRAWS = 10, 4
 SAMPLES = BANDS * BAND_DRAWS
 #: Shingles in fewer than this share of the documents all get the same, highest weight.
 RARE = 0.01
+#: Texts, and bytes of text, in one of the two sides of a block that is compared in full.
+BLOCK, BLOCK_BYTES = 1024, 16 << 20
 
 _HASH_BITS = np.uint64(44)
 _LOW = np.uint64((1 << 44) - 1)
 _FLUSH = 8_000_000
+_COLUMNS = 4096
 
 
 def _gamma_quantiles() -> np.ndarray:
@@ -152,8 +159,13 @@ def _signatures(weights: ShingleWeights, words: int):
                 draws = consistent_samples(shingle, weights.of(shingle, counts), starts)
                 rows = pa.array(row[starts] + row0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array([d.tobytes() for d in draws])],
-                    ["node", "text_hash", "draws"],
+                    [
+                        batch.column(0).take(rows),
+                        batch.column(1).take(rows),
+                        pa.array([d.tobytes() for d in draws]),
+                        pc.binary_length(batch.column(2).take(rows)).cast(pa.int64()),
+                    ],
+                    ["node", "text_hash", "draws", "bytes"],
                 )
 
     return run
@@ -202,18 +214,119 @@ def weighted_jaccard(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarra
     return shared / total if total else 1.0
 
 
+def similarities(column: pa.Array, weights: ShingleWeights, words: int) -> np.ndarray:
+    """The weighted Jaccard similarity of every two texts of a column."""
+    n = len(column)
+    sets = [(row + row0, shingle, counts) for row0, shingle, row, counts in _weighted_sets(column, words)]
+    row, shingle, counts = (np.concatenate(x) for x in zip(*sets))
+    # A shingle found several times is as many features, so the smaller count is the number of shared ones.
+    weight = np.exp(weights.of(shingle, np.ones(len(shingle))))
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    row, weight = np.repeat(row, counts), np.repeat(weight, counts)
+    feature = np.repeat(shingle, counts) | (nth.astype(np.uint64) << _HASH_BITS)
+    total = np.bincount(row, weight, minlength=n)
+    order = np.argsort(feature, kind="stable")
+    row, weight, feature = row[order], weight[order], feature[order]
+    new = np.append(True, feature[1:] != feature[:-1])
+    several = ~(new & np.append(new[1:], True))
+    row, weight, feature = row[several], weight[several], np.cumsum(new[several]) - 1
+    shared = np.zeros((n, n), np.float32)
+    for at in range(0, int(feature[-1]) + 1 if len(feature) else 0, _COLUMNS):
+        i, j = np.searchsorted(feature, [at, at + _COLUMNS])
+        has = np.zeros((n, int(feature[j - 1]) - at + 1), np.float32)
+        has[row[i:j], feature[i:j] - at] = np.sqrt(weight[i:j])
+        shared += has @ has.T
+    return shared / np.maximum(total[:, None] + total[None, :] - shared, 1e-9)
+
+
+def _links_in_block(weights: ShingleWeights, words: int, similarity: float):
+    """Links every text of a block to the first one that it reaches over similar texts."""
+
+    def run(block: pa.Table) -> pa.Table:
+        node = block["node"].to_numpy()
+        # The similarities are sums in single precision.
+        alike = similarities(block["text"].combine_chunks(), weights, words) >= similarity - 1e-6
+        np.fill_diagonal(alike, True)
+        first, before = np.arange(len(node), dtype=np.int32), None
+        while before is None or (first != before).any():
+            before = first
+            first = np.where(alike, before, np.int32(len(node))).min(axis=1)
+        hit = np.flatnonzero(node[first] != node)
+        return pa.table({"a": node[first[hit]], "b": node[hit]})
+
+    return run
+
+
+def _unlinked_blocks(texts: DataFrame, linked: DataFrame) -> DataFrame:
+    """``(bucket, low, high, node, text_hash)``: blocks in which all unlinked texts of each bucket meet.
+
+    ``texts`` has node, text_hash, draws and bytes, ``linked`` a label for each
+    text linked so far.  In a large bucket, the texts of its largest linked
+    group need not meet each other, only the others.
+    """
+    sizes = linked.groupBy("label").agg(F.count(F.lit(1)).alias("linked"))
+    members = (
+        texts.join(linked.join(sizes, "label"), "node", "left")
+        .select(
+            "node",
+            "text_hash",
+            "draws",
+            F.coalesce("label", "node").alias("label"),
+            F.coalesce("linked", F.lit(0)).alias("linked"),
+            (F.lit(1 / BLOCK) + F.col("bytes") / BLOCK_BYTES).alias("room"),
+            F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"),
+        )
+        .withColumn("bucket", F.expr(f"xxhash64(band, substring(draws, band * {2 * BAND_DRAWS} + 1, {2 * BAND_DRAWS}))"))
+        .drop("draws", "band")
+    )
+    unlinked = (
+        members.groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.bit_xor(F.xxhash64("text_hash")).alias("mark"),
+            F.max(F.struct("linked", "label"))["label"].alias("largest"),
+            (F.sum("room") > 1).alias("split"),
+            (F.min("label") != F.max("label")).alias("unlinked"),
+        )
+        .where("unlinked")
+        # Texts that agree on several bands meet once.
+        .groupBy("n", "mark")
+        .agg(F.min(F.struct("bucket", "largest", "split")).alias("one"))
+        .select("one.*")
+    )
+    placed = stored(
+        members.join(unlinked, "bucket").select(
+            "bucket", "node", "text_hash", "room", F.expr("split and label = largest").alias("same")
+        ),
+        "unlinked",
+    )
+    parts = placed.groupBy("bucket").agg(
+        F.expr("cast(ceil(sum(if(same, 0, room))) as int)").alias("others"),
+        F.expr("cast(ceil(sum(if(same, room, 0))) as int)").alias("sames"),
+    )
+    own = "if(same, others + pmod(xxhash64(text_hash), greatest(sames, 1)), pmod(xxhash64(text_hash), others))"
+    met = "explode(sequence(0, if(same, others, others + sames) - 1))"
+    return (
+        placed.join(parts, "bucket")
+        .select("bucket", "node", "text_hash", F.expr(own).alias("own"), F.expr(met).alias("met"))
+        .select("bucket", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "node", "text_hash")
+    )
+
+
 def _classified(docs: DataFrame, id: str, text: str, similarity: float, words: int) -> DataFrame:
     """``(node, text_hash, class_id, texts)`` for every row; ``node`` is its document key."""
     text_hash = F.unhex(F.md5(content(text)))
     rows = docs.select(
         document_key(id, text).alias("node"), text_hash.alias("text_hash"), F.lower(content(text)).alias("text")
     )
+    # Copies of a text have equal draws: one of them stands for all.
+    once = stored(
+        rows.groupBy("text_hash").agg(F.min("node").alias("node"), F.first("text").alias("text")), "distinct-texts"
+    ).select("node", "text_hash", "text")
     weights = shingle_weights(rows.select("text"), words)
-    signed = stored(
-        rows.mapInArrow(_signatures(weights, words), "node long, text_hash binary, draws binary"), "draws"
+    texts = stored(
+        once.mapInArrow(_signatures(weights, words), "node long, text_hash binary, draws binary, bytes long"), "draws"
     )
-    # Copies of a text have equal draws: one of them stands for all.
-    texts = stored(signed.groupBy("text_hash", "draws").agg(F.min("node").alias("node")), "texts")
 
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
     turned = texts.select("node", "draws", band.alias("band")).select(
@@ -225,31 +338,32 @@ def _classified(docs: DataFrame, id: str, text: str, similarity: float, words: i
     )
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
     found = compare_sorted(turned, lambda t: _alike(t, least), "a long, b long", "neighbours")
-    candidates = stored(found.distinct(), "pairs")
-
-    # Most members of a group match its first document; only the others need their own pairs checked.
-    groups = components(candidates)
-    involved = groups.join(texts.select("node", "text_hash"), "node").select("node", "text_hash")
-    wanted = stored(rows.join(involved, ["node", "text_hash"]).dropDuplicates(["node", "text_hash"]), "wanted")
-    first = wanted.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    second = wanted.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-        return both.mapInArrow(_verified(weights, words, similarity), "a long, b long")
-
-    to_first = stored(
-        verify(groups.where("node != label").select(F.col("label").alias("a"), F.col("node").alias("b"))), "stars"
+    groups = components(stored(found.distinct(), "pairs"))
+
+    # Most members of a group match its first document.
+    wanted = stored(once.join(groups.select("node"), "node").select("node", "text"), "wanted")
+    both = (
+        groups.where("node != label")
+        .select(F.col("label").alias("a"), F.col("node").alias("b"))
+        .join(wanted.toDF("a", "text_a"), "a")
+        .join(wanted.toDF("b", "text_b"), "b")
+        .select("a", "b", "text_a", "text_b")
     )
-    settled = to_first.select("b").union(groups.where("node = label").select("node")).distinct()
-    open_pairs = candidates.join(settled.withColumnRenamed("b", "a"), "a", "left_anti").union(
-        candidates.join(settled, "b", "left_anti").select("a", "b")
+    to_first = stored(both.mapInArrow(_verified(weights, words, similarity), "a long, b long").distinct(), "stars")
+
+    # The others meet all texts that they share a bucket with.
+    linked = to_first.select(F.col("b").alias("node"), F.col("a").alias("label"))
+    linked = linked.union(linked.select(F.col("label").alias("node"), "label").distinct())
+    blocks = _unlinked_blocks(texts, linked).join(once.select("text_hash", "text"), "text_hash")
+    more = (
+        blocks.select("bucket", "low", "high", "node", "text")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(_links_in_block(weights, words, similarity), "a long, b long")
     )
-    links = stored(to_first.union(verify(open_pairs.distinct())), "links")
+    links = stored(to_first.union(more), "links")
 
     # Copies join through their text's first document.
-    same_text = rows.select("node", "text_hash").groupBy("text_hash").agg(F.min("node").alias("first"))
-    heads = stored(same_text, "heads")
+    heads = once.select("text_hash", F.col("node").alias("first"))
     linked = components(links)
     sizes = linked.groupBy("label").agg(F.count(F.lit(1)).alias("texts"))
     classes = stored(

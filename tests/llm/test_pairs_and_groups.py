@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martcube.llm import near_duplicates as nd
 from martcube.llm.near_duplicates import near_duplicates, without_near_duplicates
 from martcube.llm.repeated_passages import repeated_passages
 from martcube.llm.vector_search import nearest_by_product
@@ -91,3 +92,30 @@ def test_search_equals_brute_force(spark):
         want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
     assert {tuple(r) for r in got.collect()} == want
     assert nearest_by_product(frame.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_near_copies_join_through_an_original_that_is_not_first(spark):
+    rng = random.Random(8)
+    original = words(rng, 300)
+    rows = [(9000, " ".join(original))]
+    for i in range(60):
+        copy = list(original)
+        for at in range(10 + rng.randrange(40), 300, 58):
+            copy[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    # Enough other texts that the family's shingles are rare.
+    rows += [(10_000 + i, " ".join(words(rng, 6))) for i in range(8000)]
+    found = {r[0]: r[1] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {found[i] for i in [*range(60), 9000]} == {0}
+    assert all(found[i] == i for i in range(10_000, 18_000))
+
+
+def test_large_buckets_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 4)
+    texts = [(i, bytes([i]), bytes(2 * nd.SAMPLES), 10) for i in range(30)]
+    texts = spark.createDataFrame(texts, "node long, text_hash binary, draws binary, bytes long")
+    linked = spark.createDataFrame([(i, 0) for i in range(20)], "node long, label long")
+    met = set()
+    for block in nd._unlinked_blocks(texts, linked).groupBy("bucket", "low", "high").agg(F.collect_list("node")).collect():
+        met |= {(a, b) for a in block[3] for b in block[3] if a < b}
+    assert met >= {(a, b) for b in range(20, 30) for a in range(b)}
