@@ -1,7 +1,7 @@
 """Near-duplicate documents by consistent weighted sampling of TF-IDF word shingles.
 
 Every text becomes a weighted set: its runs of five words, each weighted by its
-count times its inverse document frequency.  Improved consistent weighted
+count times its inverse document frequency among distinct texts.  Improved consistent weighted
 sampling (Ioffe, 2010) draws ``SAMPLES`` shingles from each set such that two
 sets draw the same one with a probability equal to their weighted Jaccard
 similarity.  The draws are banded, and texts that agree on a whole band share a
@@ -323,7 +323,7 @@ def _classified(docs: DataFrame, id: str, text: str, similarity: float, words: i
     once = stored(
         rows.groupBy("text_hash").agg(F.min("node").alias("node"), F.first("text").alias("text")), "distinct-texts"
     ).select("node", "text_hash", "text")
-    weights = shingle_weights(rows.select("text"), words)
+    weights = shingle_weights(once.select("text"), words)
     texts = stored(
         once.mapInArrow(_signatures(weights, words), "node long, text_hash binary, draws binary, bytes long"), "draws"
     )

@@ -119,3 +119,15 @@ def test_large_buckets_meet_in_blocks(spark, monkeypatch):
     for block in nd._unlinked_blocks(texts, linked).groupBy("bucket", "low", "high").agg(F.collect_list("node")).collect():
         met |= {(a, b) for a in block[3] for b in block[3] if a < b}
     assert met >= {(a, b) for b in range(20, 30) for a in range(b)}
+
+
+def test_copies_of_a_text_do_not_change_its_similarity(spark):
+    rng = random.Random(9)
+    text = words(rng, 300)
+    near = list(text)
+    for at in range(20, 300, 60):
+        near[at] = f"edit{at}"
+    rows = [(i, " ".join(text)) for i in range(200)] + [(200, " ".join(near))]
+    rows += [(1000 + i, " ".join(words(rng, 6))) for i in range(400)]
+    found = {r[0]: r[1] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[200] == found[199] == 0
