@@ -43,6 +43,7 @@ _HASH_BITS = np.uint64(44)
 _LOW = np.uint64((1 << 44) - 1)
 _FLUSH = 8_000_000
 _COLUMNS = 4096
+_ROWS = 1 << 16
 
 
 def _gamma_quantiles() -> np.ndarray:
@@ -71,7 +72,8 @@ class ShingleWeights:
     def __init__(self, documents: int, shingle: np.ndarray, frequency: np.ndarray, rare: float):
         order = np.argsort(shingle)
         self.shingle = shingle[order]
-        highest = 1 + math.log(1 / rare)
+        # In a small table even a shingle of one document is in more than ``rare`` of them.
+        highest = 1 + math.log(min(1 / rare, documents))
         weight = (1 + np.log(documents / np.maximum(frequency[order], 1))) / highest
         self.log = np.log(np.clip(weight, 0.01, 1)).astype(np.float32)
 
@@ -84,56 +86,62 @@ class ShingleWeights:
 
 
 def shingle_weights(texts: DataFrame, words: int = SHINGLE_WORDS, rare: float = RARE) -> ShingleWeights:
-    """Document frequencies of all shingles found in at least ``rare`` of the documents.
+    """Document frequencies of all shingles found in several and at least ``rare`` of the documents.
 
-    A shingle that common in the whole table is that common in at least one
-    part of it, so one pass collects the shingles common in a part and a second
-    pass counts exactly those.  At most (mean shingles of a text) / ``rare``
-    shingles can be that common, however large the table is.
+    One pass counts the shingles that reach half of that share in a part of the
+    table.  A shingle left out of a part is below half the share there, which
+    bounds its count in the whole table from above.  A second pass counts
+    exactly those whose bound reaches the share.  At most 2 * (mean shingles of a
+    text) / ``rare`` shingles come to the driver, however the table is parted.
     """
+    half = rare / 2
 
     def common_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, size, docs = [], 0, 0
 
-        def flush() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(seen), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(values[counts >= rare * docs].astype(np.int64))], ["shingle"])
+        def flush() -> Iterator[pa.RecordBatch]:
+            values, counts = np.unique(np.concatenate([*seen, np.zeros(0, np.uint64)]), return_counts=True)
+            hit = counts >= half * docs
+            values, over = np.append(values[hit].astype(np.int64), -1), np.append(counts[hit] - half * docs, docs)
+            for at in range(0, len(values), _ROWS):
+                part = [pa.array(values[at : at + _ROWS]), pa.array(over[at : at + _ROWS].astype(np.float64))]
+                yield pa.RecordBatch.from_arrays(part, ["shingle", "over"])
 
         for batch in batches:
-            for _, shingle, row, _ in _weighted_sets(batch.column(0), words):
+            docs += batch.num_rows
+            for _, shingle, _, _ in _weighted_sets(batch.column(0), words):
                 seen.append(shingle)
                 size += len(shingle)
-                docs += int(row[-1]) + 1 if len(row) else 0
                 if size >= _FLUSH:
-                    yield flush()
+                    yield from flush()
                     seen, size, docs = [], 0, 0
-        if seen:
-            yield flush()
+        yield from flush()
 
-    candidates = texts.mapInArrow(common_here, "shingle long").groupBy("shingle").count()
-    wanted = np.sort(np.array([r[0] for r in candidates.select("shingle").toLocalIterator()], dtype=np.uint64))
+    bounds = stored(
+        texts.mapInArrow(common_here, "shingle long, over double").groupBy("shingle").agg(F.sum("over").alias("over")),
+        "shingle-bounds",
+    )
+    total = bounds.where("shingle = -1").first()
+    documents = round(total["over"]) if total else 0
+    # A shingle of one document has the highest weight in any case.
+    least = max(rare * documents, 2)
+    possible = bounds.where((F.col("shingle") >= 0) & (F.col("over") + half * documents >= least - 1e-3))
+    wanted = np.sort(possible.select("shingle").toPandas()["shingle"].to_numpy(np.uint64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, docs = np.zeros(len(wanted), np.int64), 0
+        found = np.zeros(len(wanted), np.int64)
         for batch in batches:
-            docs += batch.num_rows
             for _, shingle, _, _ in _weighted_sets(batch.column(0), words):
-                if len(wanted):
-                    at = np.minimum(np.searchsorted(wanted, shingle), len(wanted) - 1)
-                    found += np.bincount(at[wanted[at] == shingle], minlength=len(wanted))
+                at = np.minimum(np.searchsorted(wanted, shingle), len(wanted) - 1)
+                found += np.bincount(at[wanted[at] == shingle], minlength=len(wanted))
         hit = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(wanted[hit].astype(np.int64), -1)), pa.array(np.append(found[hit], docs))],
-            ["shingle", "n"],
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(wanted[hit].astype(np.int64)), pa.array(found[hit])], ["shingle", "n"])
 
+    if not len(wanted):
+        return ShingleWeights(max(documents, 1), wanted, np.zeros(0, np.int64), rare)
     sums = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    total = sums.where("shingle = -1").first()
-    documents = total["n"] if total else 0
-    common = sums.where((F.col("shingle") >= 0) & (F.col("n") >= rare * documents)).toPandas()
-    return ShingleWeights(
-        max(documents, 1), common["shingle"].to_numpy(np.uint64), common["n"].to_numpy(np.int64), rare
-    )
+    common = sums.where(F.col("n") >= least).toPandas()
+    return ShingleWeights(documents, common["shingle"].to_numpy(np.uint64), common["n"].to_numpy(np.int64), rare)
 
 
 def consistent_samples(shingle: np.ndarray, log_weight: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -131,3 +131,12 @@ def test_copies_of_a_text_do_not_change_its_similarity(spark):
     rows += [(1000 + i, " ".join(words(rng, 6))) for i in range(400)]
     found = {r[0]: r[1] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[200] == found[199] == 0
+
+
+def test_only_common_shingles_are_listed(spark):
+    rng = random.Random(10)
+    shared = words(rng, 10)
+    rows = [(" ".join(words(rng, 200) + (shared if i % 2 else [])),) for i in range(60)]
+    weights = nd.shingle_weights(spark.createDataFrame(rows, "text string").repartition(6))
+    assert len(weights.shingle) == 6
+    assert np.allclose(weights.log, np.log((1 + np.log(2)) / (1 + np.log(60))))
