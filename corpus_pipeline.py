@@ -31,13 +31,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in an order that interleaves the sources by weight."""
-    return source_mixing.mix_sources(docs).orderBy("slot").select(docs.columns)
+    """All documents, with a ``slot`` that interleaves the sources by weight."""
+    return source_mixing.mix_sources(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document in the training sequences."""
-    return packing.pack_documents(docs)
+    """The place of every document in the training sequences, which follow the mix of the sources."""
+    return packing.pack_documents(docs, order="slot")
 
 
 STAGES = [

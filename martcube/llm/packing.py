@@ -13,12 +13,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martcube.llm.tables import stored
+
 LENGTHS = (2048, 4096, 8192, 16384)
 #: Pieces packed together in one task; at most one sequence of each batch is left nearly empty.
 BATCH = 20_000
+#: The same for documents that come in an order: a sequence draws on so many neighbours.
+WINDOW = 2_000
 
 
 def _cost(length: int, longest: int) -> float:
@@ -79,8 +83,29 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[i
     return bins, offsets, [length[k] for k in bins]
 
 
+def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` with their ``number`` in the order, counted from 0 in parallel."""
+    ranged = stored(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("row")),
+        "ordered",
+    )
+    # One row for each range.
+    ranges = ranged.groupBy("range").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranges.select("range", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return ranged.join(F.broadcast(shifts), "range").withColumn("number", F.col("row") + F.col("shift"))
+
+
 def pack_documents(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", lengths: Sequence[int] = LENGTHS, batch: int = BATCH
+    docs: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    lengths: Sequence[int] = LENGTHS,
+    batch: int = BATCH,
+    order: str | None = None,
+    window: int = WINDOW,
 ) -> DataFrame:
     """Where each document goes: ``(<id>, piece, start, tokens, sequence, offset, sequence_length)``.
 
@@ -89,24 +114,44 @@ def pack_documents(
     into pieces, numbered from 0; ``start`` is the piece's first token in the
     document.  ``sequence`` names the training sequence, ``offset`` the place in it.
 
+    With an ``order`` column, every ``window`` consecutive pieces are packed
+    together, so the sequences keep the mix of the documents.  They are then named
+    ``<window>-<number>``, both counted from 0 in the order of their first documents.
+
     Null and empty texts take their closing token only.  Repeated rows and rows
     without an id are packed like any other.  An empty table gives an empty
     result; further columns are ignored.
     """
     longest = max(lengths)
     tokens = F.coalesce(F.octet_length(text), F.lit(0)) + 1
-    sized = docs.select(F.col(id).alias("id"), tokens.alias("total"), F.xxhash64(id, text).alias("draw"))
+    sized = docs.select(
+        F.col(id).alias("id"),
+        tokens.alias("total"),
+        F.xxhash64(id, text).alias("draw"),
+        (F.col(order) if order else F.lit(0)).alias("place"),
+    )
     pieces = sized.select(
-        "id", "total", "draw", F.explode(F.expr(f"sequence(0, (total - 1) div {longest})")).alias("piece")
+        "id", "total", "draw", "place", F.explode(F.expr(f"sequence(0, (total - 1) div {longest})")).alias("piece")
     )
-    groups = max(1, -(-pieces.count() // batch))
     size = F.least(F.col("total") - F.col("piece") * longest, F.lit(longest))
-    # Copies of a text are spread over the groups by their ids, and repeated rows by their piece.
-    dealt = pieces.select("id", "piece", size.alias("tokens"), F.expr(f"pmod(hash(draw, piece), {groups})").alias("part"))
+    if order:
+        numbered = _numbered(pieces, ["place", "draw", "piece"])
+        dealt = numbered.select(
+            "id", "piece", size.alias("tokens"), F.expr(f"number div {window}").alias("part"), F.col("number").alias("place")
+        )
+    else:
+        groups = max(1, -(-pieces.count() // batch))
+        # Copies of a text are spread over the groups by their ids, and repeated rows by their piece.
+        part = F.expr(f"pmod(hash(draw, piece), {groups})")
+        dealt = pieces.select("id", "piece", size.alias("tokens"), part.alias("part"), "place")
 
     def run(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["tokens", "id", "piece"], ascending=[False, True, True], kind="stable")
         bins, offsets, length = pack(part["tokens"].tolist(), lengths)
+        if order:
+            by_place = np.asarray(bins)[np.argsort(part["place"].to_numpy())]
+            number = {k: i for i, k in enumerate(pd.unique(by_place).tolist())}
+            bins = [number[k] for k in bins]
         return pd.DataFrame(
             {
                 "id": part["id"],
