@@ -14,6 +14,7 @@ its slot from its number within its source.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -22,21 +23,34 @@ from pyspark.sql import functions as F
 from martcube.llm.tables import stored
 
 CYCLE = 10_000
+#: Longest cycle that is planned for the sake of sources with a small weight.
+LONGEST_CYCLE = 1_000_000
 
 
 def whole_shares(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Slots for each source in a cycle: at least one each, and the sum is the cycle's length."""
+    """Slots for each source in a cycle: at least one each, and the sum is the cycle's length.
+
+    The cycle is lengthened until the smallest weight is worth a slot, at most to
+    ``LONGEST_CYCLE``.  Sources with a still smaller weight get one slot, and the
+    others share the rest by weight.
+    """
     if any(not w > 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    cycle, total = max(cycle, len(weights)), sum(weights.values())
-    shares = {s: max(1, int(cycle * w / total)) for s, w in weights.items()}
-    by_gap = sorted(weights, key=lambda s: (shares[s] - cycle * weights[s] / total, str(s)))
-    spare = cycle - sum(shares.values())
-    if spare >= 0:
-        for k in range(spare):
-            shares[by_gap[k % len(by_gap)]] += 1
-    else:
-        shares[max(shares, key=shares.get)] += spare
+    needed = math.ceil(min(sum(weights.values()) / min(weights.values()), LONGEST_CYCLE))
+    cycle = max(cycle, len(weights), needed)
+    exact, rest, room = dict.fromkeys(weights, 1.0), dict(weights), cycle
+    while rest:
+        total = sum(rest.values())
+        large = {s: w for s, w in rest.items() if room * w / total >= 1}
+        if len(large) == len(rest):
+            exact |= {s: room * w / total for s, w in rest.items()}
+            break
+        room -= len(rest) - len(large)
+        rest = large
+    shares = {s: int(x) for s, x in exact.items()}
+    by_gap = sorted(weights, key=lambda s: (shares[s] - exact[s], str(s)))
+    for k in range(cycle - sum(shares.values())):
+        shares[by_gap[k % len(by_gap)]] += 1
     return shares
 
 
