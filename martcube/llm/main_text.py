@@ -5,7 +5,8 @@ templates, so their token streams are aligned one after the other into a
 regular expression without unions.  Tokens that some page lacks become optional,
 runs of equal groups become repeated groups, and text that differs between pages
 becomes a slot.  The container whose slots hold most of the text is the host's
-article; menus, notices and the like are known by their tags and class names.
+article.  Menus, notices and the like are known by their tags and class names,
+unless most of the host's slot text would go with them.
 
 Wrappers can be merged like pages.  Each task first merges the pages it reads,
 so a host of any size is only a few wrappers for the final merge.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from zlib import crc32
 
@@ -29,7 +30,7 @@ from martcube.llm.tables import stored
 
 _RAW = "script|style|noscript|template|textarea|svg|iframe|title|select|button|object|math|canvas|audio|video"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -47,6 +48,8 @@ _APART_NAMES = re.compile(
     re.I,
 )
 _ARTICLE = ("+article", "+main")
+#: Their names tell of the page's layout.
+_WHOLE = ("body", "main")
 #: Longest run of tokens that is looked for as a repeated group.
 _GROUP = 8
 
@@ -92,7 +95,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
 
 def _stands_apart(key: str) -> bool:
     name, _, names = key[1:].partition(" ")
-    return name in _APART or bool(names and _APART_NAMES.search(names))
+    return name in _APART or name not in _WHOLE and bool(names and _APART_NAMES.search(names))
 
 
 # A wrapper is a list of tokens [key, optional, repeated, text, length].  ``text`` marks the one text that
@@ -138,21 +141,56 @@ def align(a: list, b: list) -> list:
     return _fold(out)
 
 
-def article_container(wrapper: list) -> str:
-    """The key of the container that holds the main text; empty if no container does."""
+def _slot_texts(wrapper: list) -> Iterator[tuple[list[str], int]]:
+    """The open containers and the length of every slot; of every text if there are no slots."""
     slots = any(t[3] is None for t in wrapper)
-    held: dict[str, int] = {}
-    depth: dict[str, int] = {}
     stack: list[str] = []
-    total = 0
     for key, _, _, text, length in wrapper:
         if key[0] == "+":
             stack.append(key)
-            depth[key] = max(depth.get(key, 0), len(stack))
         elif key[0] == "-":
             if "+" + key[1:] in stack:
                 del stack[len(stack) - 1 - stack[::-1].index("+" + key[1:]) :]
-        elif (text is None or not slots) and not any(map(_stands_apart, stack)):
+        elif text is None or not slots:
+            yield list(stack), length
+
+
+def main_parts(wrapper: list) -> list[str]:
+    """Containers with the tag or name of a part that stands apart, which yet hold most of the slot text.
+
+    A layout with the class ``has-sidebar`` is one.  Text in a further such part
+    inside does not count for the outer one, so a list of comments is none.
+    """
+    texts = list(_slot_texts(wrapper))
+    found: list[str] = []
+    while True:
+        plain, held = 0, {}
+        for stack, length in texts:
+            apart = [k for k in stack if _stands_apart(k) and k not in found]
+            if apart:
+                # A form may hold a whole page; the other tags say clearly what they are.
+                if apart[-1][1:].split(" ")[0] not in _APART - {"form"}:
+                    held[apart[-1]] = held.get(apart[-1], 0) + length
+            else:
+                plain += length
+        largest = max(held, key=lambda k: (held[k], k), default="")
+        if not largest or held[largest] <= plain:
+            return found
+        found.append(largest)
+
+
+def article_container(wrapper: list, kept: Sequence[str] = ()) -> str:
+    """The key of the container that holds the main text; empty if no container does.
+
+    The containers in ``kept`` do not stand apart.
+    """
+    held: dict[str, int] = {}
+    depth: dict[str, int] = {}
+    total = 0
+    for stack, length in _slot_texts(wrapper):
+        for at, key in enumerate(stack):
+            depth[key] = max(depth.get(key, 0), at + 1)
+        if not any(_stands_apart(k) and k not in kept for k in stack):
             total += length
             for container in set(stack):
                 held[container] = held.get(container, 0) + length
@@ -161,12 +199,13 @@ def article_container(wrapper: list) -> str:
     return max(most, key=lambda k: (held[k] if named else depth[k], k), default="")
 
 
-def text_in(page: str, container: str) -> str:
+def text_in(page: str, container: str, kept: Sequence[str] = ()) -> str:
     """The blocks inside the container, without parts that stand apart; of the whole page if it has no such container."""
     inside, everywhere, stack = [], [], []
     for key, text in blocks(page):
         if key[0] == "+":
-            stack.append((key, _stands_apart(key) or key == "+header" and not any(k == container for k, _ in stack)))
+            apart = _stands_apart(key) and key not in kept
+            stack.append((key, apart or key == "+header" and not any(k == container for k, _ in stack)))
         elif key[0] == "-":
             stack.pop()
         elif not any(apart for _, apart in stack):
@@ -188,7 +227,7 @@ def _merge_all(wrappers: Iterable[list]) -> list:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, container)`` for every host of ``pages`` (host, html)."""
+    """``(host, container, kept)`` for every host of ``pages`` (host, html)."""
 
     def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, list] = {}
@@ -200,10 +239,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def final(part: pd.DataFrame) -> pd.DataFrame:
         wrapper = _merge_all(map(json.loads, sorted(part["wrapper"])))
-        return pd.DataFrame({"host": part["host"].iloc[:1], "container": [article_container(wrapper)]})
+        kept = main_parts(wrapper)
+        return pd.DataFrame({"host": part["host"].iloc[:1], "container": [article_container(wrapper, kept)], "kept": [kept]})
 
     partial = pages.mapInPandas(own, "host string, wrapper string")
-    return partial.groupBy("host").applyInPandas(final, "host string, container string")
+    return partial.groupBy("host").applyInPandas(final, "host string, container string, kept array<string>")
 
 
 def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -219,10 +259,10 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
     wrappers = stored(infer_wrappers(own.select("host", "html")), "wrappers")
 
     @F.pandas_udf("string")
-    def text(page: pd.Series, container: pd.Series) -> pd.Series:
-        return pd.Series([text_in(p, c) for p, c in zip(page, container)], dtype=object)
+    def text(page: pd.Series, container: pd.Series, kept: pd.Series) -> pd.Series:
+        return pd.Series([text_in(p, c, list(k)) for p, c, k in zip(page, container, kept)], dtype=object)
 
-    found = own.join(wrappers, "host").select("id", "url", text("html", "container").alias("text"))
+    found = own.join(wrappers, "host").select("id", "url", text("html", "container", "kept").alias("text"))
     return found.select(
         F.col("id").alias(id), F.col("url").alias(url), "text", F.char_length("text").cast("long").alias("n_chars")
     )
