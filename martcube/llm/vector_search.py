@@ -55,22 +55,29 @@ def _assign(pivots: np.ndarray, width: int):
 
 
 def _summaries(cells: DataFrame, k: int) -> pd.DataFrame:
-    """For each cell its size, radius and ``k`` smallest distances; one row for each pivot."""
+    """For each cell its radius and ``k`` smallest distances; one row for each pivot.
+
+    Rows that repeat an id count towards the radius, but only the nearest of them
+    has a distance: a query leaves out all rows with its id, not just one.
+    """
 
     def merged(part: pd.DataFrame) -> pd.DataFrame:
         nearest = np.sort(np.concatenate(part["nearest"].to_list()))[:k]
         return pd.DataFrame(
-            {"cell": part["cell"].iloc[:1], "n": [part["n"].sum()], "radius": [part["radius"].max()], "nearest": [nearest]}
+            {"cell": part["cell"].iloc[:1], "radius": [part["radius"].max()], "nearest": [nearest]}
         )
 
     def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for cell, distance in batch.groupby("cell")["distance"]:
-                near = np.sort(distance.to_numpy())[:k]
-                yield pd.DataFrame({"cell": [cell], "n": [len(distance)], "radius": [distance.max()], "nearest": [near]})
-
-    schema = "cell int, n long, radius double, nearest array<double>"
-    return cells.select("cell", "distance").mapInPandas(own, schema).groupBy("cell").applyInPandas(merged, schema).toPandas()
+            for cell, part in batch.groupby("cell"):
+                near = np.sort(part["nearest"].dropna().to_numpy())[:k]
+                yield pd.DataFrame({"cell": [cell], "radius": [part["radius"].max()], "nearest": [near]})
+
+    schema = "cell int, radius double, nearest array<double>"
+    once = cells.groupBy("id").agg(F.min(F.struct("distance", "cell")).alias("one"))
+    radii = cells.groupBy("cell").agg(F.max("distance").alias("radius")).withColumn("nearest", F.lit(None).cast("double"))
+    rows = radii.union(once.select("one.cell", F.col("one.distance").alias("radius"), F.col("one.distance").alias("nearest")))
+    return rows.mapInPandas(own, schema).groupBy("cell").applyInPandas(merged, schema).toPandas()
 
 
 def _needed(pivots: np.ndarray, cells: pd.DataFrame, k: int, width: int):

@@ -140,3 +140,14 @@ def test_only_common_shingles_are_listed(spark):
     weights = nd.shingle_weights(spark.createDataFrame(rows, "text string").repartition(6))
     assert len(weights.shingle) == 6
     assert np.allclose(weights.log, np.log((1 + np.log(2)) / (1 + np.log(60))))
+
+
+def test_copies_of_a_query_do_not_hide_its_results(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.normal(size=(40, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, (3 * vectors[0]).tolist())] * 30
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_by_product(frame, F.col("vec_id") == 1000, k=10).orderBy("rank").collect()
+    whole = np.floor(1024 * vectors).astype(int)
+    scores = whole @ np.floor(1024 * 3 * vectors[0]).astype(int)
+    assert [r["vec_id"] for r in got] == np.argsort(-scores, kind="stable")[:10].tolist()
