@@ -25,7 +25,6 @@ from martcube.llm.word_hashes import Words, shingles, words_of
 MIN_WORDS = 50
 GRAM = 10
 WINDOW = MIN_WORDS - GRAM + 1
-_PLACE = np.uint64((1 << 21) - 1)
 _KEY = 8 + 2 * WINDOW
 
 
@@ -38,13 +37,16 @@ def _minimisers(words: Words) -> tuple[np.ndarray, np.ndarray]:
     grams = np.full(n, np.iinfo(np.uint64).max)
     hashes, row = shingles(words, GRAM)
     grams[full] = hashes[counts[row] >= GRAM]
-    lowest = (grams & ~_PLACE) | np.arange(n, dtype=np.uint64)
+    # Ranks instead of hashes: each leads back to its position, however long the text is.
+    order = np.argsort(grams, kind="stable")
+    lowest = np.empty(n, np.int64)
+    lowest[order] = np.arange(n)
     span = 1
     while span < WINDOW:
         step = min(span, WINDOW - span)
         lowest[: n - step] = np.minimum(lowest[: n - step], lowest[step:])
         span += step
-    return np.unique(lowest[left >= MIN_WORDS] & _PLACE).astype(np.int64), grams
+    return np.sort(order[np.unique(lowest[left >= MIN_WORDS])]), grams
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

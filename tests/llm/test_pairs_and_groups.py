@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from martcube.llm import near_duplicates as nd
 from martcube.llm.near_duplicates import near_duplicates, without_near_duplicates
-from martcube.llm.repeated_passages import repeated_passages
+from martcube.llm.repeated_passages import _minimisers, repeated_passages
 from martcube.llm.vector_search import nearest_by_product
+from martcube.llm.word_hashes import Words
 
 DOCS = "doc_id long, text string, class_id string"
 
@@ -142,6 +143,14 @@ def test_only_common_shingles_are_listed(spark):
     assert np.allclose(weights.log, np.log((1 + np.log(2)) / (1 + np.log(60))))
 
 
+def test_passages_late_in_a_long_text_are_found():
+    rng = np.random.default_rng(11)
+    hashes = rng.integers(0, 2**63, (1 << 21) + 5000).astype(np.uint64)
+    at, _ = _minimisers(Words(0, np.array([0, len(hashes)]), hashes))
+    alone, _ = _minimisers(Words(0, np.array([0, 4000]), hashes[-4000:]))
+    assert set(alone + len(hashes) - 4000) <= set(at)
+
+
 def test_copies_of_a_query_do_not_hide_its_results(spark):
     rng = np.random.default_rng(12)
     vectors = rng.normal(size=(40, 8))
