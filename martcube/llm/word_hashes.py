@@ -93,7 +93,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     out = np.zeros(len(h), np.uint64)
     for k in range(size):
         part = np.zeros(len(h), np.uint64)
-        part[: len(h) - k] = h[k:]
+        part[: max(len(h) - k, 0)] = h[k:]
         part[left <= k] = 0
         out = out * _BASE + part
     keep = (left >= size) | ((left == counts[row]) & (left < size))
