@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from martcube.functions import key_string, normalize_code, ntz_literal
 from martcube.operators import latest_per_key, split_by_parent, split_first_per_key, with_copies
 from martcube.schema import INTEGRATED, INTEGRATED_NAME, PLACEHOLDER_ADDRESS, QUARANTINE, RAW, TableSpec
+from martcube.session import run_together
 from martcube.sources.storage import TableStore
 
 REASONS = ("too_long", "missing_value", "bad_value", "orphan", "duplicate_key")
@@ -172,9 +174,13 @@ def integrate(
     counted: dict[str, DataFrame] = {}
     passing: dict[str, DataFrame] = {}
     rejected: list[DataFrame] = []
-    for name, spec in RAW.items():
+
+    def distinct(name: str, spec: TableSpec) -> DataFrame:
         rows = with_copies(normalized(raw[name], spec))
-        flagged = keep(f"distinct_{name}", rows.withColumn("_reason", rejection_reason(spec)))
+        return keep(f"distinct_{name}", rows.withColumn("_reason", rejection_reason(spec)))
+
+    spark = raw["office"].sparkSession
+    for name, flagged in zip(RAW, run_together(spark, [partial(distinct, n, s) for n, s in RAW.items()])):
         counted[name] = flagged.drop("_reason")
         passing[name] = flagged.where("_reason IS NULL").drop("_reason")
         rejected.append(quarantine_rows(name, flagged.where("_reason IS NOT NULL"), F.col("_reason")))
@@ -210,9 +216,8 @@ def integrate(
     city_codes = office.select("city_code").unionByName(placeholders.select("city_code"))
     store, bad = _semi(store, city_codes, "city_code")
     orphans("store", bad)
-    store = keep("kept_store", store)
-    product = keep("kept_product", product)
-    customer = keep("kept_customer", customer)
+    parents = {"kept_store": store, "kept_product": product, "kept_customer": customer}
+    store, product, customer = run_together(spark, [partial(keep, label, df) for label, df in parents.items()])
     stock, bad = _semi(stock, store.select("store_code"), "store_code")
     orphans("stock", bad)
     stock, bad = _semi(stock, product.select("item_code"), "product_code")
@@ -345,15 +350,14 @@ def write_integration(store: TableStore, result: Integration) -> None:
     Every table is written to a new folder first; the layer switches to the
     new folders only after all writes have succeeded.
     """
-    staged = []
-    for name, df in result.tables.items():
-        spec = INTEGRATED[name]
+
+    def staged(name: str, spec: TableSpec, df: DataFrame) -> tuple:
         conformed = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-        staged.append((name, store.stage_folder(name, conformed), conformed.schema, ()))
-    q = expand_copies(result.quarantine).select(*QUARANTINE.names)
-    staged.append(("quarantine", store.stage_folder("quarantine", q, QUARANTINE.partition_by), q.schema,
-                   QUARANTINE.partition_by))
-    for name, folder, schema, part in staged:
+        return name, store.stage_folder(name, conformed, spec.partition_by), conformed.schema, spec.partition_by
+
+    writes = [partial(staged, name, INTEGRATED[name], df) for name, df in result.tables.items()]
+    writes.append(partial(staged, "quarantine", QUARANTINE, expand_copies(result.quarantine)))
+    for name, folder, schema, part in run_together(store.spark, writes):
         store.commit_folder(name, folder, schema, part)
 
 

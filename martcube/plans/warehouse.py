@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martcube.functions import customer_type, date_key, date_parts, key_to_date, line_total
 from martcube.operators import assign_keys, first_match, missing_rows, upsert
 from martcube.schema import PLACEHOLDER_ADDRESS, WAREHOUSE
+from martcube.session import run_together
 from martcube.sources.storage import TableStore
 
 DIMENSIONS = ("dim_date", "dim_city", "dim_store", "dim_product", "dim_customer")
@@ -250,20 +251,22 @@ def load_warehouse(store: TableStore, integrated: dict[str, DataFrame]) -> Wareh
         store.write_spec(WAREHOUSE[name], df)
         return store.read(name)
 
-    dim_date = put("dim_date", load_dim_date(integrated["sales_order"], integrated["stock"], _existing(wh, "dim_date")))
-    dim_city = put("dim_city", load_dim_city(integrated["office"], _existing(wh, "dim_city"), integrated["customer"]))
-    dim_store = put("dim_store", load_dim_store(integrated["store"], dim_city, _existing(wh, "dim_store")))
-    dim_product = put("dim_product", load_dim_product(integrated["product"], _existing(wh, "dim_product")))
-    dim_customer = put(
-        "dim_customer",
-        load_dim_customer(
-            integrated["customer"],
-            integrated["travel_customer"],
-            integrated["postal_customer"],
-            dim_city,
-            _existing(wh, "dim_customer"),
-        ),
-    )
+    def put_customers() -> DataFrame:
+        names = ("customer", "travel_customer", "postal_customer")
+        return put(
+            "dim_customer",
+            load_dim_customer(*[integrated[n] for n in names], dim_city, _existing(wh, "dim_customer")),
+        )
+
+    dim_date, dim_city, dim_product = run_together(store.spark, [
+        lambda: put("dim_date", load_dim_date(integrated["sales_order"], integrated["stock"], _existing(wh, "dim_date"))),
+        lambda: put("dim_city", load_dim_city(integrated["office"], _existing(wh, "dim_city"), integrated["customer"])),
+        lambda: put("dim_product", load_dim_product(integrated["product"], _existing(wh, "dim_product"))),
+    ])
+    dim_store, dim_customer = run_together(store.spark, [
+        lambda: put("dim_store", load_dim_store(integrated["store"], dim_city, _existing(wh, "dim_store"))),
+        put_customers,
+    ])
     dims = {
         "dim_date": dim_date,
         "dim_city": dim_city,
@@ -271,14 +274,19 @@ def load_warehouse(store: TableStore, integrated: dict[str, DataFrame]) -> Wareh
         "dim_product": dim_product,
         "dim_customer": dim_customer,
     }
-    sales = new_fact_rows(sales_fact_rows(integrated, dims), _existing(wh, "fact_sales"),
-                          SALES_NATURAL_KEY, "fact_order_id")
-    # Rows sorted by date, store and product inside each year partition keep
-    # Parquet min/max statistics tight for date and store filters.
-    store.write_spec(WAREHOUSE["fact_sales"], sales.sortWithinPartitions(*FACT_ORDER), mode="append")
-    inventory = new_fact_rows(inventory_fact_rows(integrated, dims), _existing(wh, "fact_inventory"),
-                              INVENTORY_NATURAL_KEY, "fact_inventory_id")
-    store.write_spec(WAREHOUSE["fact_inventory"], inventory.sortWithinPartitions(*FACT_ORDER), mode="append")
+
+    def add_facts(name: str, candidates: DataFrame, keys: list[str], id_col: str) -> None:
+        new = new_fact_rows(candidates, _existing(wh, name), keys, id_col)
+        # Rows sorted by date, store and product inside each year partition keep
+        # Parquet min/max statistics tight for date and store filters.
+        store.write_spec(WAREHOUSE[name], new.sortWithinPartitions(*FACT_ORDER), mode="append")
+
+    run_together(store.spark, [
+        lambda: add_facts("fact_sales", sales_fact_rows(integrated, dims), SALES_NATURAL_KEY, "fact_order_id"),
+        lambda: add_facts(
+            "fact_inventory", inventory_fact_rows(integrated, dims), INVENTORY_NATURAL_KEY, "fact_inventory_id"
+        ),
+    ])
     return wh
 
 

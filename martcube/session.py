@@ -8,9 +8,15 @@ machine sees would hide intermediate tables from the other executors.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -48,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/martcube/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
+    """Run independent steps at the same time and return their results in order.
+
+    Many small jobs in a row leave most executors idle; together they share them.
+    The first failure is raised after the steps already running have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
