@@ -16,9 +16,11 @@ from martcube.functions import key_month, key_year, normalize_code
 from martcube.plans import aggregates as agg
 from martcube.plans import analyses as an
 from martcube.plans import checks
+from martcube.plans import cube
 from martcube.plans import dictionary
 from martcube.plans import insights
 from martcube.plans import maintenance as mt
+from martcube.plans import pages
 from martcube.plans import reports as rp
 from martcube.plans.build import SHARED_LOAD_TIME, shared_build
 from martcube.plans.integrate import integration_stats, normalized, placeholder_cities
@@ -173,6 +175,11 @@ def approx_customers_by_city_month(spark: SparkSession, source_dir: str) -> Data
     )
 
 
+def build_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every subtotal over time, city and product, with distinct orders; all cells with business codes."""
+    return cube.refresh_cube(_wh(spark, source_dir))
+
+
 # --------------------------------------------------------------------------
 # Raw quality reports
 # --------------------------------------------------------------------------
@@ -449,6 +456,13 @@ def inventory_report_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.inventory_report_pivot(_wh(spark, source_dir))
 
 
+def publish_question_pages(
+    spark: SparkSession, source_dir: str, customer_code: str = "CU000000001", min_inventory: int = 500
+) -> DataFrame:
+    """Store the answers to all nine questions as ordered pages of 100 rows; one row per page."""
+    asked = pages.questions(customer_code, min_inventory)
+    return pages.publish_all(_job_store(spark, "pages"), _wh(spark, source_dir), asked)
+
 
 # --------------------------------------------------------------------------
 # Jobs that write tables of their own
@@ -566,3 +580,8 @@ def price_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def drill_top_stock_city(spark: SparkSession, source_dir: str, year: int = 2023, city_name: str = "NG") -> DataFrame:
     """City with the most stock in each month of a year, among those whose name contains a text."""
     return an.drill(_wh(spark, source_dir), "top_city_by_inventory", (year,), city_name=city_name)
+
+
+def also_bought(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    return insights.also_bought(_wh(spark, source_dir))

@@ -23,6 +23,7 @@ from martcube.operators.olap import (
 )
 from martcube.operators.paging import paginate
 from martcube.operators.quality import check_references, check_rows, check_unique
+from martcube.operators.ranges import numbered, running_total
 from martcube.operators.schema_ops import MigrationStateError, migrate_columns
 
 __all__ = [
@@ -39,11 +40,13 @@ __all__ = [
     "latest_per_key",
     "migrate_columns",
     "missing_rows",
+    "numbered",
     "paginate",
     "period_change",
     "pivot_long",
     "replace_where",
     "resolve_level",
+    "running_total",
     "split_by_parent",
     "split_first_per_key",
     "sum_by",

@@ -1,19 +1,16 @@
 """Stable surrogate keys assigned in parallel.
 
 Known codes keep their key.  New codes get the next integers in ascending
-binary code order, without a single-task global sort: new codes are range
-partitioned and sorted, each partition numbers its rows, and partition sizes
-(one number per partition) give each partition its offset.  The numbered
-codes are checkpointed so that a recomputation after a lost executor cannot
-renumber them.
+binary code order, numbered over range partitions without a single-task global
+sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+from martcube.operators.ranges import numbered
 
 
 def assign_keys(
@@ -28,29 +25,12 @@ def assign_keys(
     ``existing`` holds the codes and keys already assigned; new codes are
     numbered from ``max(existing key) + 1``, or from 1 without existing keys.
     """
-    spark = codes.sparkSession
     incoming = codes.select(code).where(F.col(code).isNotNull()).distinct()
     base = 0
     if existing is not None:
         existing = existing.select(code, F.col(key).cast("long").alias(key))
         incoming = incoming.join(existing.select(code), code, "left_anti")
         base = existing.agg(F.max(key)).first()[0] or 0
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        incoming.repartitionByRange(n, F.col(code).asc())
-        .sortWithinPartitions(code)
-        .select(
-            code,
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1).alias("_row"),
-        )
-        .checkpoint()
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition, so the offsets are bounded by the partition count.
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = ranged.join(F.broadcast(offsets), "_part").select(
-        code, (F.lit(base) + F.col("_offset") + F.col("_row") + 1).cast("long").alias(key)
-    )
-    return numbered if existing is None else existing.unionByName(numbered)
+    numbers = numbered(incoming, [F.col(code).asc()], key, num_partitions)
+    keyed = numbers.select(code, (F.lit(base) + F.col(key)).cast("long").alias(key))
+    return keyed if existing is None else existing.unionByName(keyed)

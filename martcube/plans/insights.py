@@ -103,3 +103,41 @@ def price_discounts(wh: Warehouse, products: DataFrame) -> DataFrame:
         F.sum(listed).cast("decimal(38,2)").alias("list_sales"),
     )
     return sums.withColumn("discount", (F.col("list_sales") - F.col("total_sales")).cast("decimal(38,2)"))
+
+
+def also_bought(wh: Warehouse, top: int = 5) -> DataFrame:
+    """For each product the ``top`` products that most orders hold together with it.
+
+    Ties go to the companion found in fewer orders, then to the smaller code.
+    Pairs meet by order and are counted before they are shuffled, so a product
+    in most orders fills no task of its own.  An order has a product once, so
+    its pairs are bounded by the catalogue.
+    """
+    lines = wh.fact_sales.select("order_code", "product_key")
+    others = lines.select("order_code", F.col("product_key").alias("companion_key"))
+    pairs = (
+        lines.join(others, "order_code")
+        .where(F.col("product_key") < F.col("companion_key"))
+        .groupBy("product_key", "companion_key")
+        .agg(F.count(F.lit(1)).alias("shared_orders"))
+    )
+    sides = [F.struct(F.col(a).alias("product_key"), F.col(b).alias("companion_key"))
+             for a, b in (("product_key", "companion_key"), ("companion_key", "product_key"))]
+    both = pairs.select(F.explode(F.array(*sides)).alias("_pair"), "shared_orders").select("_pair.*", "shared_orders")
+    orders = lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders")).join(
+        wh.dim_product.select("product_key", "product_code"), "product_key"
+    )
+    companions = orders.toDF("companion_key", "_companion_orders", "companion_code")
+    best = Window.partitionBy("product_key").orderBy(F.desc("shared_orders"), "_companion_orders", "companion_code")
+    ranked = both.join(companions, "companion_key").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    all_orders = lines.select(F.count_distinct("order_code")).scalar()
+    shared = F.col("shared_orders").cast("double")
+    return ranked.join(orders, "product_key").select(
+        "product_code",
+        "rank",
+        "companion_code",
+        "shared_orders",
+        (shared / F.col("_orders")).alias("confidence"),
+        # Both orders' counts are multiplied first, so that the value is the same from either side.
+        (shared * all_orders / (F.col("_orders").cast("double") * F.col("_companion_orders"))).alias("lift"),
+    )

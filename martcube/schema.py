@@ -195,6 +195,16 @@ RAW: dict[str, TableSpec] = {
         RAW_ORDER_LINE,
     )
 }
+STORE_LISTING = TableSpec(
+    "store_listing",
+    (
+        _code("store_code", "Store code"),
+        _code("city_code", "City the store was in"),
+        Column("listed_on", DATE, False, "Day the directory was written"),
+    ),
+    key=("store_code", "listed_on"),
+    description="The offices' own directory of stores, written out in full now and then",
+)
 SALES_SOURCE = ("office", "store", "product", "stock", "sales_order", "order_line")
 CUSTOMER_SOURCE = ("customer_master", "travel_customer", "postal_customer")
 
@@ -455,6 +465,24 @@ AGG_SALES_PRODUCT_MONTH = TableSpec(
     key=("product_key", "year", "month"),
     table_type="aggregate",
 )
+CUBE_SALES = TableSpec(
+    "cube_sales",
+    (
+        Column("time_level", STRING, False, "all, year, month or day"),
+        Column("year", INT, True),
+        Column("month", INT, True),
+        Column("day", INT, True),
+        Column("all_cities", BOOL, False, "The cell spans every city, storeless lines included"),
+        Column("city_key", LONG, True, "Null for storeless lines and where the cell spans all cities"),
+        Column("all_products", BOOL, False, "The cell spans every product"),
+        Column("product_key", LONG, True),
+        *_SALES_MEASURES,
+        Column("order_count", LONG, False, "Distinct orders"),
+    ),
+    key=("time_level", "year", "month", "day", "all_cities", "city_key", "all_products", "product_key"),
+    table_type="aggregate",
+    partition_by=("time_level",),
+)
 AGG_INVENTORY_CITY_PRODUCT = TableSpec(
     "agg_inventory_city_product",
     (Column("city_key", LONG), Column("product_key", LONG), Column("total_inventory", LONG)),

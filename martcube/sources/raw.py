@@ -9,8 +9,10 @@ ranges; a database source is read over JDBC in parallel key ranges.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martcube.schema import RAW, TableSpec
+from martcube.functions import normalize_code
+from martcube.schema import RAW, STORE_LISTING, TableSpec
 
 
 def source_path(location: str, name: str) -> str:
@@ -62,3 +64,15 @@ def read_sources(spark: SparkSession, location: str | dict[str, DataFrame]) -> d
     if isinstance(location, dict):
         return {name: location[name].select(*spec.names) for name, spec in RAW.items()}
     return {name: scan_source(spark, location, spec) for name, spec in RAW.items()}
+
+
+def read_store_listings(spark: SparkSession, location: str) -> DataFrame:
+    """``(store_code, city_code, listed_on)``: where each directory of the offices puts each store.
+
+    Codes are normalised; if two rows of a directory then name one store, the
+    smaller city code counts.
+    """
+    listed = scan_source(spark, location, STORE_LISTING)
+    return listed.groupBy(normalize_code("store_code").alias("store_code"), "listed_on").agg(
+        F.min(normalize_code("city_code")).alias("city_code")
+    ).select("store_code", "city_code", "listed_on")
