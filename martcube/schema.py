@@ -452,18 +452,29 @@ AGG_SALES_CITY_MONTH = TableSpec(
     (Column("city_key", LONG), Column("year", INT), Column("month", INT), *_SALES_MEASURES),
     key=("city_key", "year", "month"),
     table_type="aggregate",
+    partition_by=("year",),
 )
 AGG_SALES_CITY_DAY = TableSpec(
     "agg_sales_city_day",
     (Column("city_key", LONG), Column("year", INT), Column("month", INT), Column("day", INT), *_SALES_MEASURES),
     key=("city_key", "year", "month", "day"),
     table_type="aggregate",
+    partition_by=("year",),
 )
 AGG_SALES_PRODUCT_MONTH = TableSpec(
     "agg_sales_product_month",
     (Column("product_key", LONG), Column("year", INT), Column("month", INT), *_SALES_MEASURES),
     key=("product_key", "year", "month"),
     table_type="aggregate",
+    partition_by=("year",),
+)
+SALES_STORE_DAY = TableSpec(
+    "sales_store_day",
+    (Column("store_key", LONG), Column("year", INT), Column("month", INT), Column("day", INT), *_SALES_MEASURES),
+    key=("store_key", "year", "month", "day"),
+    table_type="aggregate",
+    description="Sales of each store and day, from which the city tables are rolled up after a load",
+    partition_by=("year",),
 )
 CUBE_SALES = TableSpec(
     "cube_sales",
