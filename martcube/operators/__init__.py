@@ -23,7 +23,7 @@ from martcube.operators.olap import (
 )
 from martcube.operators.paging import paginate
 from martcube.operators.quality import check_references, check_rows, check_unique
-from martcube.operators.ranges import numbered, running_total
+from martcube.operators.ranges import numbered, running_totals
 from martcube.operators.schema_ops import MigrationStateError, migrate_columns
 
 __all__ = [
@@ -46,7 +46,7 @@ __all__ = [
     "pivot_long",
     "replace_where",
     "resolve_level",
-    "running_total",
+    "running_totals",
     "split_by_parent",
     "split_first_per_key",
     "sum_by",

@@ -36,33 +36,34 @@ def _in_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None) -
     )
 
 
-def _before(sums: DataFrame, within: Sequence[str]) -> DataFrame:
-    """For each partition (and group), ``_offset``: the sum of ``_size`` over the partitions before it."""
+def _before(sizes: DataFrame, within: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """For each partition (and group), the sums of ``names`` over the partitions before it, as ``_before_<name>``."""
     earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    return sums.select(*within, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    sums = [F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_before_{n}") for n in names]
+    return sizes.select(*within, "_part", *sums)
 
 
 def numbered(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """``df`` with each row's position (long, from 1) in ``order``, which should break all ties between unlike rows."""
     ranged = _in_ranges(df, order, partitions)
     # One row per partition, so the offsets are bounded by the partition count.
-    offsets = _before(ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")), [])
+    offsets = _before(ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("size")), [], ["size"])
     return ranged.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_offset") + F.col("_row") + 1).cast("long").alias(name)
+        *df.columns, (F.col("_before_size") + F.col("_row") + 1).cast("long").alias(name)
     )
 
 
-def running_total(df: DataFrame, within: Sequence[str], order: Sequence[str], measure: str, name: str) -> DataFrame:
-    """``df`` with the sum of ``measure`` over each row and all before it in ``order``, in its ``within`` group.
+def running_totals(df: DataFrame, within: Sequence[str], order: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+    """``df`` with the sum of each measure in ``totals`` over every row and all before it in its ``within`` group.
 
     A group may be of any size: it is summed in as many pieces as it has
-    partitions.  ``order`` must break all ties within a group.
+    partitions.  ``order`` must break all ties within a group, and the
+    ``within`` columns hold no nulls.
     """
     ranged = _in_ranges(df, [F.col(c) for c in (*within, *order)], None)
-    offsets = _before(ranged.groupBy("_part", *within).agg(F.sum(measure).alias("_size")), within)
+    sizes = ranged.groupBy("_part", *within).agg(*[F.sum(m).alias(n) for n, m in totals.items()])
     piece = Window.partitionBy("_part", *within).orderBy("_row")
-    return (
-        ranged.withColumn("_sum", F.sum(measure).over(piece))
-        .join(offsets, ["_part", *within])
-        .select(*df.columns, (F.col("_offset") + F.col("_sum")).alias(name))
+    sums = ranged.select("*", *[F.sum(m).over(piece).alias(f"_sum_{n}") for n, m in totals.items()])
+    return sums.join(_before(sizes, within, list(totals)), ["_part", *within]).select(
+        *df.columns, *[(F.col(f"_before_{n}") + F.col(f"_sum_{n}")).alias(n) for n in totals]
     )

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from martcube.operators import numbered, running_total
+from martcube.operators import numbered, running_totals
 
 
 def test_numbered_over_many_partitions(spark):
@@ -21,7 +21,7 @@ def test_running_total_of_a_hot_group(spark):
     rng = random.Random(4)
     values = [("hot" if i % 4 else f"g{i % 12}", i, rng.randrange(9)) for i in range(800)]
     df = spark.createDataFrame(values, "g string, at int, n int").repartition(7)
-    found = {(r.g, r.at): r.so_far for r in running_total(df, ["g"], ["at"], "n", "so_far").collect()}
+    found = {(r.g, r.at): r.so_far for r in running_totals(df, ["g"], ["at"], {"so_far": F.col("n")}).collect()}
     for group in {v[0] for v in values}:
         own = [v for v in values if v[0] == group]
         assert [found[group, at] for _, at, _ in own] == list(accumulate(n for _, _, n in own))
