@@ -18,6 +18,7 @@ from martcube.llm import (
     repeated_passages,
     secret_scan,
     source_mixing,
+    suffix_tree,
     toxicity,
     vector_search,
     web_archive,
@@ -79,3 +80,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return main_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return suffix_tree.score_texts(spark.read.parquet(f"{folder}/documents.parquet"), held_out)
