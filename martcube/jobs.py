@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martcube.functions import key_month, key_year, normalize_code
 from martcube.plans import aggregates as agg
+from martcube.plans import allocation, history, repairs, spread
 from martcube.plans import analyses as an
 from martcube.plans import checks
 from martcube.plans import cube
@@ -33,7 +34,7 @@ from martcube.plans.warehouse import (
 from martcube.plans.warehouse import load_warehouse as load_warehouse_into
 from martcube.schema import DIM_DATE, RAW
 from martcube.session import scratch_path
-from martcube.sources import TableStore, read_sources
+from martcube.sources import TableStore, read_sources, read_store_listings
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -198,6 +199,11 @@ def check_row_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_row_rules(read_sources(spark, source_dir))
 
 
+def suggest_code_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Existing codes one typing slip away from each code that points to no row."""
+    return repairs.suggest_code_repairs(read_sources(spark, source_dir))
+
+
 # --------------------------------------------------------------------------
 # Integration and load results
 # --------------------------------------------------------------------------
@@ -585,3 +591,22 @@ def drill_top_stock_city(spark: SparkSession, source_dir: str, year: int = 2023,
 def also_bought(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five products most often bought in the same order as each product."""
     return insights.also_bought(_wh(spark, source_dir))
+
+
+def order_value_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How order values spread by home city and month, year and in all, from stored daily summaries."""
+    return spread.order_value_spread(_wh(spark, source_dir), _job_store(spark, "spread"))
+
+
+def allocate_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which stores fill the orders placed since the last stock count, and what stays unfilled."""
+    return allocation.allocate_stock(_wh(spark, source_dir))
+
+
+def load_dated_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact with the store, customer type and list price of each order date."""
+    built = shared_build(spark, source_dir)
+    listings = read_store_listings(spark, source_dir)
+    return history.load_dated_sales(
+        _job_store(spark, "dated"), built.wh, built.integrated, built.raw["product"], listings
+    )

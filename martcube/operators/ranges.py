@@ -4,8 +4,8 @@ A window without a partition key puts every row into one task, and one with a
 key puts a hot key there.  Here the rows are range partitioned by the order
 itself; each partition is numbered or summed on its own, and the totals of the
 partitions before it (one number per partition and group) are added.  The
-partitioned rows are checkpointed, because the ranges come from a sample and a
-recomputed partition could otherwise hold other rows.
+partitioned rows are written to the shared scratch folder, because the ranges come
+from a sample and a recomputed partition could otherwise hold other rows.
 """
 
 from __future__ import annotations
@@ -15,25 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martcube.session import checkpoint_root
+from martcube.session import scratch_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
 def _in_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     """``df`` split into sorted ranges, with ``_part`` and the row number ``_row`` (from 0) in it."""
-    checkpoint_root(df.sparkSession)
     spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    return (
-        spread.sortWithinPartitions(*order)
-        .withColumns(
-            {
-                "_part": F.spark_partition_id(),
-                "_row": F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1),
-            }
-        )
-        .checkpoint()
+    ranged = spread.sortWithinPartitions(*order).withColumns(
+        {
+            "_part": F.spark_partition_id(),
+            "_row": F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1),
+        }
     )
+    path = scratch_path(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
 def _before(sizes: DataFrame, within: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 
-from martcube.schema import RAW
+from martcube.schema import RAW, STORE_LISTING
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "martcube" / "plans" / "sql"
 VIEWS_MARKER = "-- uses warehouse views"
@@ -42,7 +42,7 @@ def rows_of(df) -> list[tuple]:
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in RAW:
+    for name in (*RAW, STORE_LISTING.name):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [c[0] for c in cur.description]
