@@ -9,12 +9,14 @@ their own so they never disturb the shared build.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcube.functions import key_month, key_year, normalize_code
 from martcube.plans import aggregates as agg
-from martcube.plans import allocation, history, repairs, spread
+from martcube.plans import allocation, corrections, forecast, history, repairs, spread
 from martcube.plans import analyses as an
 from martcube.plans import checks
 from martcube.plans import cube
@@ -610,3 +612,14 @@ def load_dated_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.load_dated_sales(
         _job_store(spark, "dated"), built.wh, built.integrated, built.raw["product"], listings
     )
+
+
+def post_line_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Later versions of loaded order lines, as adjustments to the sales fact."""
+    built = shared_build(spark, source_dir)
+    return corrections.post_corrections(_job_store(spark, "corrections"), built.wh, built.raw["order_line"])
+
+
+def forecast_demand(spark: SparkSession, source_dir: str, first_month: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Expected and actual quantity of each product in the year from ``first_month`` on."""
+    return forecast.forecast_demand(_wh(spark, source_dir), first_month)

@@ -22,6 +22,9 @@ from martcube.plans.warehouse import Warehouse
 from martcube.schema import AGGREGATES
 
 SALES_AGGREGATES = ("agg_sales_city_month", "agg_sales_city_day", "agg_sales_product_month")
+SUMMARY_SCHEMA = (
+    "table_name string, row_count long, total_quantity long, total_sales decimal(38,2), total_inventory long"
+)
 INVENTORY_AGGREGATES = ("agg_inventory_city_product", "agg_inventory_store_product")
 
 
@@ -132,8 +135,8 @@ def refresh_aggregates(wh: Warehouse, mode: str = "rebuild", tables=None) -> Non
 
 def aggregate_summary(wh: Warehouse, tables=None) -> DataFrame:
     """row_count and measure totals of each stored aggregate table."""
-    parts = []
-    for n in tables or AGGREGATES:
+    parts = [wh.store.spark.createDataFrame([], SUMMARY_SCHEMA)]
+    for n in AGGREGATES if tables is None else tables:
         df = wh.table(n)
         if n in SALES_AGGREGATES:
             measures = [

@@ -124,7 +124,7 @@ def full_refresh(
 
     A stage whose upstream layer is missing fails before writing anything.
     Every stage is idempotent, so running the chain again (also after a stop)
-    ends with the same tables.  Returns the aggregate summary.
+    ends with the same tables.  Returns the summary of the aggregates there are.
     """
     if merge:
         run_integration(store, read_sources(spark, source_dir), loaded_at)
@@ -137,8 +137,7 @@ def full_refresh(
     if cubes:
         _require(store, WAREHOUSE, "warehouse")
         refresh_aggregates(Warehouse(store), "rebuild")
-    ensure_tables(store, AGGREGATES)
-    return aggregate_summary(Warehouse(store))
+    return aggregate_summary(Warehouse(store), [n for n in AGGREGATES if store.exists(n)])
 
 
 def load_batch(store: TableStore, raw: dict[str, DataFrame], loaded_at: dt.datetime | None = None) -> Warehouse:

@@ -16,6 +16,10 @@ Layout of a table ``name`` under ``root``::
 A commit names data folders down to the partition (``batch=<id>/year=2024``), so
 a later one can replace a single year.  One scan reads all of them.
 
+Two writers at once are told apart by a rename that fails if its target exists.
+HDFS and local folders do that; many object stores don't, and there a table must
+have one writer at a time.
+
 All file-system access goes through the Hadoop FileSystem API, so roots on
 HDFS or object stores work the same as local folders.
 """

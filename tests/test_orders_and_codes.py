@@ -1,10 +1,16 @@
-"""Dated sales, stock allocation, order values and code repairs on made-up rows."""
+"""Dated sales, corrections, stock allocation, forecasts, order values and code repairs on made-up rows."""
 
 import datetime as dt
 import random
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
+from martcube.plans.aggregates import refresh_aggregates
 from martcube.plans.allocation import allocate_stock
+from martcube.plans.build import shared_build
+from martcube.plans.corrections import post_corrections
+from martcube.plans.forecast import forecast_demand
 from martcube.plans.history import load_dated_sales
 from martcube.plans.repairs import suggest_code_repairs
 from martcube.plans.spread import order_value_spread
@@ -128,3 +134,55 @@ def test_repairs_are_all_codes_one_slip_away(spark):
         expected |= {(m, e, 2, len(near)) for e in near or [None]}
     assert {(r.missing_code, r.suggested_code, r.child_rows, r.suggestions) for r in found} == expected
     assert len(found) == len(expected)
+
+
+def test_corrections_add_up_to_the_latest_version(spark, tmp_path):
+    wh = small_warehouse(spark, str(tmp_path / "warehouse"))
+    t = [dt.datetime(2024, 3, day) for day in range(1, 5)]
+    lines = [
+        ("or1 ", "pr1", 2, D("10.00"), dt.datetime(2024, 1, 1)),  # the version that was loaded
+        ("OR1", "PR1", 5, D("10.00"), t[0]),
+        ("OR1", "PR1", 5, D("10.00"), t[0]),
+        ("OR1", "PR1", 6, D("1.00"), t[0]),
+        ("OR1", "PR1", 0, D("10.00"), t[1]),  # breaks a rule
+        ("OR1", "PR1", 4, D("9.00"), t[2]),
+        ("OR3", "PR1", 3, D("10.00"), t[3]),  # changes nothing
+        ("OR8", "PR1", 3, D("10.00"), t[3]),  # not in the fact
+    ]
+    raw = spark.createDataFrame(lines, RAW["order_line"].schema)
+    store = TableStore(spark, str(tmp_path / "posted"))
+    expected = [
+        ("OR1", "PR1", t[0], "CU1", "ST1", dt.date(2024, 1, 5), 3, D("30.00")),
+        ("OR1", "PR1", t[2], "CU1", "ST1", dt.date(2024, 1, 5), -1, D("-14.00")),
+        ("OR3", "PR1", t[3], "CU3", None, dt.date(2024, 2, 10), 0, D("0.00")),
+    ]
+    post_corrections(store, wh, raw.where(F.col("recorded_at") < F.lit("2024-03-02").cast("timestamp_ntz")))
+    for _ in range(2):
+        assert sorted(tuple(r) for r in post_corrections(store, wh, raw).collect()) == expected
+
+
+def test_forecast_learns_from_the_past_only(spark, tmp_path):
+    lines = [
+        (f"OR{year}{month}", product, year * 10000 + month * 100 + 1, "CU1", "ST1", units * (2 if month == 12 else 1), 1)
+        for year in (2022, 2023)
+        for month in (6, 12)
+        for product, units in (("PR1", 30), ("PR2", 10))
+    ] + [("OR19", "PR3", 20190101, "CU1", "ST1", 50, 1)]
+    later = [("OR24", "PR1", 20240601, "CU1", "ST1", 99, 1), ("OR25", "PR4", 20240601, "CU1", "ST1", 9, 1)]
+    wh = small_warehouse(spark, str(tmp_path), lines + later)
+    refresh_aggregates(wh, tables=["agg_sales_product_month"])
+    found = {(r.product_code, r.month): (round(r.forecast_quantity, 6), r.actual_quantity)
+             for r in forecast_demand(wh, dt.date(2024, 1, 1)).collect()}
+    assert len(found) == 36
+    assert found["PR1", 6] == (30, 99) and found["PR1", 12] == (60, 0) and found["PR2", 12] == (20, 0)
+    assert found["PR1", 1] == (0, 0) and found["PR3", 6] == (0, 0)
+
+
+def test_forecast_beats_repeating_last_year(spark, data_root):
+    wh = shared_build(spark, f"{data_root}/sf0.001").wh
+    rows = forecast_demand(wh, dt.date(2024, 1, 1)).collect()
+    sales = {(r.product_code, r.month): r.total_quantity for r in
+             wh.agg_sales_product_month.where("year = 2023").join(wh.dim_product, "product_key").collect()}
+    missed = sum(abs(r.forecast_quantity - r.actual_quantity) for r in rows)
+    assert missed < 0.9 * sum(abs(sales.get((r.product_code, r.month), 0) - r.actual_quantity) for r in rows)
+    assert 0.6 < sum(r.forecast_quantity for r in rows) / sum(r.actual_quantity for r in rows) < 1.4
