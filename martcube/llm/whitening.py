@@ -184,13 +184,11 @@ def describe_whitening(df: DataFrame, id: str = "vec_id", vector: str = "embeddi
     deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
     explained = F.array(*[F.lit(float(e)) for e in model.explained]) if len(model.explained) else F.array().cast("array<double>")
     whitened = with_whitened(df.select(id, vector), model, vector).where("whitened IS NOT NULL")
-    return whitened.select(
-        id, F.lit(model.rows).cast("long").alias("n"), deviation.try_cast("long").alias("deviation"),
-        F.posexplode("whitened").alias("_at", "whitened"),
-    ).select(
+    once = whitened.select(id, deviation.try_cast("long").alias("deviation"), "whitened")
+    return once.select(id, "deviation", F.posexplode("whitened").alias("_at", "whitened")).select(
         id,
         (F.col("_at") + 1).alias("component"),
-        "n",
+        F.lit(model.rows).cast("long").alias("n"),
         "deviation",
         "whitened",
         explained[F.col("_at")].alias("explained"),
