@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from martcube.llm.components import components
 from martcube.llm.documents import content, document_key
 from martcube.llm.neighbours import compare_sorted
-from martcube.llm.tables import stored
+from martcube.llm.tables import bucketed, stored
 from martcube.llm.word_hashes import mix, shingles, words_of
 
 SHINGLE_WORDS = 5
@@ -328,9 +328,19 @@ def _classified(docs: DataFrame, id: str, text: str, similarity: float, words: i
         document_key(id, text).alias("node"), text_hash.alias("text_hash"), F.lower(content(text)).alias("text")
     )
     # Copies of a text have equal draws: one of them stands for all.
-    once = stored(
-        rows.groupBy("text_hash").agg(F.min("node").alias("node"), F.first("text").alias("text")), "distinct-texts"
-    ).select("node", "text_hash", "text")
+    distinct = (
+        rows.groupBy("text_hash")
+        .agg(F.min("node").alias("node"), F.first("text").alias("text"))
+        .select("node", "text_hash", "text")
+    )
+    # The texts are shuffled once, here; later steps look them up in their buckets.
+    with bucketed(distinct, "distinct-texts", "text_hash") as once:
+        classes = _classes_of_texts(once, similarity, words)
+    return rows.select("node", "text_hash").join(classes, "text_hash")
+
+
+def _classes_of_texts(once: DataFrame, similarity: float, words: int) -> DataFrame:
+    """``(text_hash, class_id, texts)`` for distinct texts, bucketed by ``text_hash``."""
     weights = shingle_weights(once.select("text"), words)
     texts = stored(
         once.mapInArrow(_signatures(weights, words), "node long, text_hash binary, draws binary, bytes long"), "draws"
@@ -349,7 +359,8 @@ def _classified(docs: DataFrame, id: str, text: str, similarity: float, words: i
     groups = components(stored(found.distinct(), "pairs"))
 
     # Most members of a group match its first document.
-    wanted = stored(once.join(groups.select("node"), "node").select("node", "text"), "wanted")
+    members = texts.select("node", "text_hash").join(groups.select("node"), "node")
+    wanted = stored(once.join(members.select("text_hash"), "text_hash").select("node", "text"), "wanted")
     both = (
         groups.where("node != label")
         .select(F.col("label").alias("a"), F.col("node").alias("b"))
@@ -374,13 +385,12 @@ def _classified(docs: DataFrame, id: str, text: str, similarity: float, words: i
     heads = once.select("text_hash", F.col("node").alias("first"))
     linked = components(links)
     sizes = linked.groupBy("label").agg(F.count(F.lit(1)).alias("texts"))
-    classes = stored(
+    return stored(
         heads.join(linked.withColumnRenamed("node", "first"), "first", "left")
         .join(sizes, "label", "left")
         .select("text_hash", F.coalesce("label", "first").alias("class_id"), F.coalesce("texts", F.lit(1)).alias("texts")),
         "classes",
     )
-    return rows.select("node", "text_hash").join(classes, "text_hash")
 
 
 def near_duplicates(
