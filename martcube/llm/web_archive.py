@@ -4,7 +4,7 @@
 exact header of every record apart from it.  ``read_archive`` joins the two and
 gives back the records as they were, after checking each payload against its
 digest.  An archive is a folder with two Parquet tables, ``headers`` and
-``payloads``.
+``payloads``.  ``as_warc`` puts the two together to the bytes of a WARC file.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+#: What the WARC standard calls a revisit whose payload is that of another record.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -39,7 +41,11 @@ def write_archive(records: DataFrame, path: str) -> None:
     Of the records with one payload, that with the largest id becomes the
     response and the others are revisits that refer to it.  Rows that repeat
     the largest id are all responses.  A record without an id is a response only
-    where no other record has its payload.
+    where no other record has its payload; it gets a random name.
+
+    Headers hold all that stands before the payload.  Pages come without the
+    head of their HTTP message, so a minimal one is written.  ``WARC-Date`` is
+    the time of writing.
     """
     spark = records.sparkSession
     digest = F.sha2("payload", 256).alias("digest")
@@ -53,16 +59,32 @@ def write_archive(records: DataFrame, path: str) -> None:
     def line(name: str, value) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
+    http = F.concat(
+        F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
+        F.col("bytes").cast("string"),
+        F.lit("\r\n\r\n"),
+    )
+    name = F.when(F.col("record_id").isNull(), F.format_string("<urn:uuid:%s>", F.uuid()))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        F.coalesce(line("WARC-Record-ID", F.format_string("<urn:page:%d>", "record_id")), F.lit("")),
-        F.when(revisit, line("WARC-Refers-To", F.format_string("<urn:page:%d>", "response"))).otherwise(""),
+        line("WARC-Record-ID", name.otherwise(F.format_string("<urn:page:%d>", "record_id"))),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.when(
+            revisit,
+            F.concat(
+                line("WARC-Refers-To", F.format_string("<urn:page:%d>", "response")),
+                line("WARC-Profile", F.lit(_SAME_PAYLOAD)),
+            ),
+        ).otherwise(""),
         line("WARC-Target-URI", F.regexp_replace("uri", r"[\r\n]", " ")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
-        line("Content-Type", F.lit("text/html")),
-        line("Content-Length", F.col("bytes").cast("string")),
+        line("Content-Type", F.lit("application/http;msgtype=response")),
+        # The block of a revisit ends with its HTTP head.
+        line("Content-Length", (F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("bytes"))).cast("string")),
         F.lit("\r\n"),
+        http,
     )
     described = records.select(
         "record_id", "uri", digest, sha1_base32(F.col("payload")).alias("sha1"), F.octet_length("payload").alias("bytes")
@@ -81,6 +103,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/headers").join(payloads, "digest").select("header", "payload")
 
 
+def as_warc(records: DataFrame) -> DataFrame:
+    """The bytes of each record in a WARC file, as ``(record)``; revisits leave out the payload."""
+    block = F.when(F.contains(F.col("header"), F.lit("\r\nWARC-Type: revisit\r\n")), F.lit(b"")).otherwise(F.col("payload"))
+    return records.select(F.concat(F.col("header").cast("binary"), block, F.lit(b"\r\n\r\n")).alias("record"))
+
+
 def record_fields(records: DataFrame) -> DataFrame:
     """What the headers and payloads of archived pages say, one row for each record.
 
