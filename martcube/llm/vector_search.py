@@ -1,14 +1,15 @@
 """Exact top-k search by inner product: a Voronoi join of queries and vectors.
 
-Vectors are grouped by their nearest pivot.  A summary of each cell (its radius
-and the distances of the vectors closest to its pivot) bounds every inner
-product with a query q from both sides, by Cauchy and Schwarz:
+Vectors are grouped by their nearest pivot.  By Cauchy and Schwarz, no vector of
+a cell has a higher inner product with a query q than
 
-    q.pivot - |q| * distance  <=  q.vector  <=  q.pivot + |q| * radius
+    q.pivot + |q| * distance of the vector to the pivot
 
-The lower bounds of all cells give a score that the k-th result reaches at
-least, so a query goes only to cells whose upper bound reaches it too.  There
-it meets the cell's vectors in blocks of limited size.
+Each query is first solved in the cells whose pivots suit it best.  The k-th
+score found there is one that its result reaches at least, so it then goes only
+to further cells whose radius lets them reach it too, and of those cells only
+vectors that are far enough from the pivot take part.  Queries and vectors meet
+in blocks of limited size.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from martcube.llm.tables import stored
 
+#: Fewest pivots; their number grows with the cube root of the table.
 PIVOTS = 48
 #: Most vectors and queries that meet in one block; a block's scores take 32 MB.
 CHUNK, BLOCK = 8192, 512
@@ -34,6 +36,7 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def _assign(pivots: np.ndarray, width: int):
     """Each vector as bytes, with its nearest pivot and the distance to it."""
+    half = (pivots.astype(np.float64) ** 2).sum(axis=1) / 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,11 +44,9 @@ def _assign(pivots: np.ndarray, width: int):
             vectors = np.zeros((len(rows), width), np.int64)
             for i, row in enumerate(rows):
                 vectors[i, : len(row)] = row
-            cell, distance = np.zeros(len(rows), np.int32), np.full(len(rows), np.inf)
-            for k, pivot in enumerate(pivots):
-                d = np.sqrt(((vectors - pivot).astype(np.float64) ** 2).sum(axis=1))
-                closer = d < distance
-                cell[closer], distance[closer] = k, d[closer]
+            # Half the squared distance to each pivot, but for what is the same for all of them.
+            cell = (half - vectors.astype(np.float64) @ pivots.T).argmin(axis=1).astype(np.int32)
+            distance = np.sqrt(((vectors - pivots[cell]).astype(np.float64) ** 2).sum(axis=1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([v.tobytes() for v in vectors]), pa.array(cell), pa.array(distance)],
                 ["id", "vector", "cell", "distance"],
@@ -54,58 +55,37 @@ def _assign(pivots: np.ndarray, width: int):
     return run
 
 
-def _summaries(cells: DataFrame, k: int) -> pd.DataFrame:
-    """For each cell its radius and ``k`` smallest distances; one row for each pivot.
+def _cells_to_search(pivots: np.ndarray, cells: pd.DataFrame, k: int, width: int, further: bool):
+    """Pairs of a query and a cell, with the least distance to the pivot at which a vector matters.
 
-    Rows that repeat an id count towards the radius, but only the nearest of them
-    has a distance: a query leaves out all rows with its id, not just one.
+    First the cells with the best pivots that hold more than ``k`` vectors
+    together; with ``further``, all others that can reach the score ``reached``.
     """
-
-    def merged(part: pd.DataFrame) -> pd.DataFrame:
-        nearest = np.sort(np.concatenate(part["nearest"].to_list()))[:k]
-        return pd.DataFrame(
-            {"cell": part["cell"].iloc[:1], "radius": [part["radius"].max()], "nearest": [nearest]}
-        )
-
-    def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for cell, part in batch.groupby("cell"):
-                near = np.sort(part["nearest"].dropna().to_numpy())[:k]
-                yield pd.DataFrame({"cell": [cell], "radius": [part["radius"].max()], "nearest": [near]})
-
-    schema = "cell int, radius double, nearest array<double>"
-    once = cells.groupBy("id").agg(F.min(F.struct("distance", "cell")).alias("one"))
-    radii = cells.groupBy("cell").agg(F.max("distance").alias("radius")).withColumn("nearest", F.lit(None).cast("double"))
-    rows = radii.union(once.select("one.cell", F.col("one.distance").alias("radius"), F.col("one.distance").alias("nearest")))
-    return rows.mapInPandas(own, schema).groupBy("cell").applyInPandas(merged, schema).toPandas()
-
-
-def _needed(pivots: np.ndarray, cells: pd.DataFrame, k: int, width: int):
-    """Sends each query to the cells that may hold one of its ``k`` best vectors."""
-    which = cells["cell"].to_numpy()
+    which, radius, size = (cells[c].to_numpy() for c in ("cell", "radius", "size"))
     centre = pivots[which].astype(np.float64)
-    radius = cells["radius"].to_numpy()
-    nearest = np.full((len(cells), k), np.inf)
-    for i, near in enumerate(cells["nearest"]):
-        nearest[i, : len(near)] = near
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             queries = _matrix(batch.column(1), width).astype(np.float64)
-            length = np.sqrt((queries**2).sum(axis=1))
+            length = np.sqrt((queries**2).sum(axis=1))[:, None]
             middle = queries @ centre.T
-            row, cell = [], []
-            for i in range(len(queries)):
-                # A query without length scores 0 everywhere, and 0 times infinity is no number.
-                least = np.where(np.isinf(nearest), -np.inf, middle[i][:, None] - length[i] * np.where(np.isinf(nearest), 0, nearest))
-                reached = np.sort(least.ravel())[-k] if least.size >= k else -np.inf
-                margin = 1e-9 * (abs(middle[i]).max() + length[i] * radius.max()) + 1e-6
-                hit = which[middle[i] + length[i] * radius >= reached - margin]
-                row += [i] * len(hit)
-                cell += hit.tolist()
-            at = pa.array(row, pa.int64())
+            order = np.argsort(-middle, axis=1, kind="stable")
+            before = np.cumsum(size[order], axis=1) - size[order]
+            chosen = np.zeros(middle.shape, bool)
+            np.put_along_axis(chosen, order, before <= k, axis=1)
+            least = np.zeros(middle.shape)
+            if further:
+                reached = batch.column(2).to_numpy(zero_copy_only=False).astype(np.float64)[:, None]
+                margin = 1e-9 * (np.abs(middle) + length * radius) + 1e-6
+                # A query without length scores 0 everywhere, so distances tell nothing.
+                gap = reached - middle - margin
+                least = np.where(length > 0, gap / np.where(length > 0, length, 1), np.where(gap > 0, np.inf, 0))
+                chosen = ~chosen & (least <= radius)
+            row, cell = np.nonzero(chosen)
+            at = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(cell, pa.int32())], ["query", "asked", "cell"]
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(which[cell]), pa.array(least[row, cell])],
+                ["query", "asked", "cell", "least"],
             )
 
     return run
@@ -134,46 +114,12 @@ def best_in_block(
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def nearest_by_product(
-    vectors: DataFrame, is_query: Column, k: int = 10, id: str = "vec_id", vector: str = "embedding", scale: int = 1024
-) -> DataFrame:
-    """The ``k`` rows with the highest inner product for each query row.
-
-    Returns ``(query_id, rank, <id>, score)``.  Components are scaled and rounded
-    down to integers first, so scores are exact.  ``is_query`` picks the queries
-    among the rows; a row is no result of its own.  Equal scores rank by id.
-
-    Rows without an id or vector, and vectors with a null, infinite or undefined
-    component, take no part.  Shorter vectors count as followed by zeros.  A
-    repeated candidate row counts each time, a repeated query once.  An empty
-    table gives an empty result; further columns are ignored.
-    """
-    sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    rows = vectors.where(F.col(id).isNotNull() & F.col(vector).isNotNull() & sound).select(
-        F.col(id).cast("long").alias("id"), whole.alias("vector")
-    )
-    width = max(rows.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
-    # Any pivots give exact results, so a fixed small choice will do.
-    chosen = [r[0] for r in rows.orderBy(F.xxhash64("vector")).select("vector").limit(4 * PIVOTS).collect()]
-    pivots = np.array([v + [0] * (width - len(v)) for v in chosen] or [[0] * width], np.int64)
-    pivots = np.unique(pivots, axis=0)[:: max(1, len(np.unique(pivots, axis=0)) // PIVOTS)]
-
-    cells = stored(
-        rows.mapInArrow(_assign(pivots, width), "id long, vector binary, cell int, distance double"), "cells"
-    )
-    summary = _summaries(cells, k + 1)
-    ids = vectors.select(F.col(id).cast("long").alias("id")).where(is_query).distinct()
-    queries = cells.join(ids, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
-    asked = stored(
-        queries.mapInArrow(_needed(pivots, summary, k + 1, width), "query long, asked binary, cell int")
-        if len(summary)
-        else queries.select(F.col("id").alias("query"), F.col("vector").alias("asked"), F.lit(0).alias("cell")),
-        "asked",
-    )
-
+def _best(cells: DataFrame, asked: DataFrame, k: int, width: int) -> DataFrame:
+    """``(query_id, id, score, rank)``: the ``k`` best vectors of the cells that each query is sent to."""
     # One row for each pivot.
-    blocks = asked.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    blocks = asked.groupBy("cell").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.min("least").alias("least")
+    )
     chunks = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
     split = F.broadcast(blocks.join(chunks, "cell"))
     left = asked.join(split, "cell").select(
@@ -183,7 +129,7 @@ def nearest_by_product(
         "query",
         "asked",
     )
-    right = cells.join(split, "cell").select(
+    right = cells.join(split, "cell").where("distance >= least").select(
         "cell",
         F.expr("pmod(hash(id), chunks)").alias("chunk"),
         F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"),
@@ -204,6 +150,53 @@ def nearest_by_product(
         )
         return pd.DataFrame(dict(zip(("query_id", "id", "score"), found)))
 
-    best = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(solve, "query_id long, id long, score long")
+    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(solve, "query_id long, id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def nearest_by_product(
+    vectors: DataFrame, is_query: Column, k: int = 10, id: str = "vec_id", vector: str = "embedding", scale: int = 1024
+) -> DataFrame:
+    """The ``k`` rows with the highest inner product for each query row.
+
+    Returns ``(query_id, rank, <id>, score)``.  Components are scaled and rounded
+    down to integers first, so scores are exact.  ``is_query`` picks the queries
+    among the rows; a row is no result of its own.  Equal scores rank by id.
+
+    Rows without an id or vector, and vectors with a null, infinite or undefined
+    component, take no part.  Shorter vectors count as followed by zeros.  A
+    repeated candidate row counts each time, a repeated query once.  An empty
+    table gives an empty result; further columns are ignored.
+    """
+    sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    rows = vectors.where(F.col(id).isNotNull() & F.col(vector).isNotNull() & sound).select(
+        F.col(id).cast("long").alias("id"), whole.alias("vector")
+    )
+    n, width = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    width = max(width or 0, 1)
+    wanted = max(PIVOTS, round(n ** (1 / 3)))
+    # Any pivots give exact results.
+    chosen = [r[0] for r in rows.orderBy(F.xxhash64("vector")).select("vector").limit(2 * wanted).collect()]
+    pivots = np.unique(np.array([v + [0] * (width - len(v)) for v in chosen] or [[0] * width], np.int64), axis=0)
+    pivots = pivots[:: max(1, len(pivots) // wanted)]
+
+    cells = stored(
+        rows.mapInArrow(_assign(pivots, width), "id long, vector binary, cell int, distance double"), "cells"
+    )
+    # One row for each pivot.
+    summary = cells.groupBy("cell").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("size")).toPandas()
+    ids = vectors.select(F.col(id).cast("long").alias("id")).where(is_query).distinct()
+    queries = cells.join(ids, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    pairs = "query long, asked binary, cell int, least double"
+    near = stored(queries.mapInArrow(_cells_to_search(pivots, summary, k, width, False), pairs), "near-cells")
+    first = stored(_best(cells, near, k, width), "first-results")
+    reached = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("reached"))
+    bounded = queries.join(reached, "id", "left").select(
+        "id", "vector", F.coalesce(F.col("reached").cast("double"), F.lit(float("-inf"))).alias("reached")
+    )
+    far = stored(bounded.mapInArrow(_cells_to_search(pivots, summary, k, width, True), pairs), "further-cells")
+    best = first.drop("rank").union(_best(cells, far, k, width).drop("rank"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id), "score")

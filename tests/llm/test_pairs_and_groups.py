@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martcube.llm import near_duplicates as nd
+from martcube.llm import vector_search
 from martcube.llm.near_duplicates import near_duplicates, without_near_duplicates
 from martcube.llm.repeated_passages import _minimisers, repeated_passages
+from martcube.llm.tables import stored
 from martcube.llm.vector_search import nearest_by_product
 from martcube.llm.word_hashes import Words
 
@@ -160,3 +162,27 @@ def test_copies_of_a_query_do_not_hide_its_results(spark):
     whole = np.floor(1024 * vectors).astype(int)
     scores = whole @ np.floor(1024 * 3 * vectors[0]).astype(int)
     assert [r["vec_id"] for r in got] == np.argsort(-scores, kind="stable")[:10].tolist()
+
+
+def test_search_skips_cells_out_of_reach(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(20, 16))
+    vectors = (np.repeat(centres, 60, axis=0) + rng.normal(size=(1200, 16)) * 0.02).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    tables = {}
+
+    def kept(df, label):
+        tables[label] = stored(df, label)
+        return tables[label]
+
+    monkeypatch.setattr(vector_search, "stored", kept)
+    got = nearest_by_product(frame, F.col("vec_id") % 100 == 0, k=5).collect()
+    whole = np.floor(1024 * vectors.astype(float)).astype(int)
+    want = set()
+    for q in range(0, 1200, 100):
+        best = sorted((-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q)[:5]
+        want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
+    assert {tuple(r) for r in got} == want
+    cells = tables["cells"].select("cell").distinct().count()
+    searched = tables["near-cells"].count() + tables["further-cells"].count()
+    assert searched < 12 * cells / 2
