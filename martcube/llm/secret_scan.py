@@ -174,7 +174,7 @@ def _listed(spans: Column) -> Column:
 
 
 def describe_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(<id>, n_assign, n_access, n_hex, n_random, base_sha256, spans)`` for every row.
+    """``(<id>, n_assign, n_access, n_hex, base_sha256, spans, n_random)`` for every row.
 
     ``spans`` lists ``kind:start:end``, joined by commas; ``base_sha256`` is the
     digest of that list without random strings.
@@ -182,9 +182,8 @@ def describe_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     found = find_secrets(docs.select(F.col(id), F.col(text).alias("text")))
     number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     base = F.filter("secrets", lambda s: s["kind"] != KINDS.index("random"))
-    return found.select(
-        id, *map(number, KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans")
-    )
+    digest, spans = F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans")
+    return found.select(id, *map(number, KINDS[:-1]), digest, spans, number("random"))
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
