@@ -1,12 +1,14 @@
 """Reusable DataFrame operators."""
 
-from martcube.operators.joins import dense_grid, first_match
+from martcube.operators.joins import dense_grid, first_match, small_side
 from martcube.operators.keys import assign_keys
 from martcube.operators.merge import (
     earliest_per_key,
+    has_parent,
     insert_missing,
     latest_per_key,
     missing_rows,
+    ranked_versions,
     replace_where,
     split_by_parent,
     split_first_per_key,
@@ -36,6 +38,7 @@ __all__ = [
     "dense_grid",
     "earliest_per_key",
     "first_match",
+    "has_parent",
     "insert_missing",
     "latest_per_key",
     "migrate_columns",
@@ -44,9 +47,11 @@ __all__ = [
     "paginate",
     "period_change",
     "pivot_long",
+    "ranked_versions",
     "replace_where",
     "resolve_level",
     "running_totals",
+    "small_side",
     "split_by_parent",
     "split_first_per_key",
     "sum_by",

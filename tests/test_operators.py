@@ -19,6 +19,8 @@ from martcube.operators import (
     pivot_long,
     replace_where,
     resolve_level,
+    has_parent,
+    ranked_versions,
     split_first_per_key,
     top_per_period,
     upsert,
@@ -169,3 +171,17 @@ def test_expressions(spark):
     assert literal == [False, True]
     regex = [r[0] for r in df.select(text_match("name", "^ha.noi", "regex")).collect()]
     assert regex == [True, True]
+
+
+def test_ranked_versions_move_dealt_rows_once(spark, capsys):
+    rows = [("a", 1, 5), ("a", 1, 5), ("a", 2, 4), ("b", 3, 3)]
+    df = spark.createDataFrame(rows, "k string, recorded_at int, v int")
+    ranked = ranked_versions(df.repartition("k"), ["k", "v"], ["recorded_at"])
+    joined = has_parent(ranked, spark.createDataFrame([("a",)], "k string").hint("merge"), "k", "_found")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the rows once, the parents once
+    assert {(r.k, r._found) for r in joined.collect()} == {("a", True), ("b", None)}
+    first = ranked_versions(df, ["k"], ["recorded_at", "v"]).where("_version = 1").collect()
+    assert sorted((r.k, r.v, r._copy) for r in first) == [("a", 5, 1), ("a", 5, 2), ("b", 3, 1)]
+    last = ranked_versions(df, ["k"], ["recorded_at", "v"], latest=True).where("_version = 1").collect()
+    assert sorted((r.k, r.v, r._copy) for r in last) == [("a", 4, 1), ("b", 3, 1)]
