@@ -4,11 +4,12 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from martcube.plans.build import build
-from martcube.plans.integrate import integrate, integration_stats
+from martcube.plans.integrate import integrate, integration_stats, read_integration
 from martcube.plans.maintenance import integrate_strict
-from martcube.plans.warehouse import sales_fact_by_code
+from martcube.plans.warehouse import load_warehouse, sales_fact_by_code
 from martcube.sources import TableStore
 from tests.fixtures import EXPECTED_QUARANTINE, EXPECTED_STATS, raw_frames, write_extract
 
@@ -112,3 +113,12 @@ def test_customers_of_a_rejected_office_keep_their_orders(spark, tmp_path):
     assert (home["city_code"], home["city_name"]) == ("L", "L")
     line = sales_fact_by_code(wh).where("order_code = 'OR7'").first()
     assert line["customer_code"] == "CU7" and line["store_code"] is None
+
+
+def test_loaded_lines_stay_when_their_order_moves_to_another_year(spark, tmp_path):
+    wh = build(spark, raw_frames(spark), root=str(tmp_path), loaded_at=LOAD, stages=("merge", "load")).wh
+    before = sorted(tuple(r) for r in sales_fact_by_code(wh).collect())
+    later = read_integration(wh.store)
+    later["sales_order"] = later["sales_order"].withColumn("order_date", F.add_months("order_date", 12))
+    load_warehouse(wh.store, later)
+    assert before and sorted(tuple(r) for r in sales_fact_by_code(wh).collect()) == before
