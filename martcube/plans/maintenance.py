@@ -176,9 +176,7 @@ def rerun_order_slice(store: TableStore, integrated: dict[str, DataFrame], prefi
     wh = Warehouse(store)
     dims = {n: wh.table(n) for n in DIMENSIONS}
     in_slice = F.col("order_code").startswith(prefix)
-    sliced = dict(integrated)
-    sliced["sales_order"] = integrated["sales_order"].where(in_slice)
-    sliced["order_line"] = integrated["order_line"].where(in_slice)
+    sliced = {**integrated, "order_line": integrated["order_line"].where(in_slice)}
     held = store.read("fact_sales", with_folder=True).where(in_slice).select("_folder").distinct()
     touched = [r[0] for r in held.collect()]  # names of folders
     rows = new_fact_rows(sales_fact_rows(sliced, dims), None, [], "fact_order_id", id_base=wh.fact_sales)

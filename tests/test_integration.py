@@ -44,6 +44,12 @@ def test_placeholder_city_and_latest_versions(built):
     assert prices == {"PR1": D("10.00"), "PR2": D("25.00")}
 
 
+def test_lines_carry_date_and_customer_of_their_order(built):
+    orders = {r.order_code: (r.order_date, r.customer_code) for r in built.integrated["sales_order"].collect()}
+    lines = built.integrated["order_line"].collect()
+    assert lines and all((r.order_date, r.customer_code) == orders[r.order_code] for r in lines)
+
+
 def test_customer_types_and_keys(built):
     rows = {r.customer_code: (r.customer_key, r.customer_type) for r in built.wh.dim_customer.collect()}
     assert rows == {"CU1": (1, "both"), "CU2": (2, "travel"), "CU4": (3, "postal")}
